@@ -53,8 +53,12 @@ def listed_keys(
     """
     by = list(by)
     reg = registry.select(key, "description")
+    # Written against the aggregate's output, so Catalyst cannot push a
+    # "key IS NOT NULL" below the count: the branch keeps the same scan and
+    # exchange as the window total and the plan reads the fact table once.
+    passes = F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col("n") > above)
     listed = (
-        counts.where(F.col(key).isNotNull() & (F.col("n") > above))
+        counts.where(passes)
         .join(reg, key, "left")
         .select(*by, key, F.col("n").alias("blocks"), "description")
     )

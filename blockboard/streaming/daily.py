@@ -3,10 +3,11 @@
 The stream keeps one counter per key per open day in the state store.  A day
 ``T`` covers ``T - 1 day <= inserted_at <= T``: a tumbling window of one day
 plus one microsecond, sliding by one day and offset to the tick time, so a row
-stamped exactly on a tick falls in both days.  With a watermark ``delay``
-behind the newest ``inserted_at`` seen, day ``T`` is emitted once, when the
-watermark passes ``T``; rows arriving for it after that are dropped (a batch
-rerun of that day repairs it).
+stamped exactly on a tick falls in both days.  The watermark trails the newest
+``inserted_at`` seen by ``delay`` and moves between micro-batches: day ``T`` is
+emitted once, by the first micro-batch that runs with the watermark past
+``T`` (rows of that batch still count), and rows for it arriving in any later
+batch are dropped.  A batch rerun of that day repairs it.
 
 Watermarks need a ``timestamp`` event time, while the tables hold
 ``timestamp_ntz``; the conversion goes through epoch microseconds, so it does
