@@ -45,7 +45,7 @@ def window_counts(
     ts: str = "inserted_at",
 ) -> DataFrame:
     """``(as_of, key, n)`` over one trailing window; ``as_of`` is a literal."""
-    rows = w.trailing_window(events.select(key, ts), as_of, lookback, ts)
+    rows = w.trailing_window(events, as_of, lookback, ts).select(key)
     return key_counts(rows, key).select(t.ts_lit(as_of).alias("as_of"), key, "n")
 
 
@@ -63,10 +63,10 @@ def daily_counts(
     only their rows; without them every day holding a row is counted,
     outlying timestamps included.
     """
-    rows = events.select(key, ts)
+    rows = events
     if start is not None and end is not None:
         rows = w.range_rows(rows, start, end, at, ts)
-    days = w.with_day_ticks(rows, at, ts)
+    days = w.with_day_ticks(rows.select(key, ts), at, ts)
     if start is not None and end is not None:
         days = days.where(
             F.col("as_of").between(t.ts_lit(t.tick_of(start, at)), t.ts_lit(t.tick_of(end, at)))

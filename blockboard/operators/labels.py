@@ -55,7 +55,5 @@ def org_keys(labels: DataFrame, key: str = KEY) -> DataFrame:
     the registry, which is a dimension table, so the collected lists are
     bounded by its size.
     """
-    return labels.groupBy("org").agg(
-        F.countDistinct(key).alias("n_keys"),
-        F.array_sort(F.collect_set(key)).alias("builder_pubkeys"),
-    )
+    keys = labels.groupBy("org").agg(F.array_sort(F.collect_set(key)).alias("builder_pubkeys"))
+    return keys.select("org", F.size("builder_pubkeys").cast("bigint").alias("n_keys"), "builder_pubkeys")

@@ -118,7 +118,7 @@ def multi_lookback_counts(
     lookback whose window holds it.
     """
     longest = max(lookback_days)
-    rows = c.w.trailing_window(deliveries.select("builder_pubkey", "inserted_at"), as_of, longest)
+    rows = c.w.trailing_window(deliveries, as_of, longest).select("builder_pubkey", "inserted_at")
     end = t.to_datetime(as_of)
     member = F.filter(
         F.array(*[F.lit(d) for d in sorted(lookback_days)]),

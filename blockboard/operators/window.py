@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from blockboard.functions import time as t
 
 
+DAY_PARTITION = "day"
+
+
+def _prune_days(events: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
+    """Add the ``day`` partition predicate that ``lo <= ts <= hi`` implies.
+
+    Spark does not derive a partition filter from a filter on ``ts``; on a
+    table laid out by calendar day this predicate lets the scan skip every
+    other day's folder.  Tables without a ``day`` column are returned as is.
+    """
+    if DAY_PARTITION not in events.columns:
+        return events
+    return events.where(F.col(DAY_PARTITION).between(t.date_lit(lo), t.date_lit(hi)))
+
+
 def trailing_window(
     events: DataFrame,
     as_of: datetime | str,
@@ -18,11 +33,12 @@ def trailing_window(
 ) -> DataFrame:
     """Rows with ``as_of - lookback <= ts <= as_of``, both ends included.
 
-    The bounds are literals, so the predicate is pushed into the Parquet scan
-    (and prunes ``day`` partitions when the table is laid out by day).
-    NULL timestamps never qualify; repeated rows are kept.
+    The bounds are literals, so the predicate is pushed into the Parquet scan,
+    and on a table laid out by day only the window's days are listed.  NULL
+    timestamps never qualify; repeated rows are kept.
     """
-    return events.where(t.in_trailing_window(F.col(ts), as_of, lookback))
+    lo, hi = t.trailing_bounds(as_of, lookback)
+    return _prune_days(events, lo, hi).where(t.in_trailing_window(F.col(ts), as_of, lookback))
 
 
 def range_rows(
@@ -33,8 +49,8 @@ def range_rows(
     ts: str = "inserted_at",
 ) -> DataFrame:
     """Rows that fall in the day of some tick from ``start`` to ``end``."""
-    first, last = t.tick_of(start, at), t.tick_of(end, at)
-    return events.where(F.col(ts).between(t.ts_lit(first - t.DAY), t.ts_lit(last)))
+    first, last = t.tick_of(start, at) - t.DAY, t.tick_of(end, at)
+    return _prune_days(events, first, last).where(F.col(ts).between(t.ts_lit(first), t.ts_lit(last)))
 
 
 def with_day_ticks(

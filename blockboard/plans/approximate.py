@@ -38,7 +38,7 @@ def approx_distinct_builders_daily(
     """``(as_of, approx_builders)``: estimated distinct non-NULL keys per day with keys."""
     deliveries = src.deliveries(spark, source)
     first, last = params.resolve_range(deliveries, start, end)
-    rows = range_rows(deliveries.select(KEY, "inserted_at"), first, last)
+    rows = range_rows(deliveries, first, last).select(KEY, "inserted_at")
     days = with_day_ticks(rows).where(
         F.col("as_of").between(t.ts_lit(t.tick_of(first)), t.ts_lit(t.tick_of(last)))
         & F.col(KEY).isNotNull()
@@ -67,9 +67,7 @@ def approx_builder_heavy_hitters(
     """
     deliveries = src.deliveries(spark, source)
     moment = params.resolve_as_of(deliveries, as_of)
-    keyed = trailing_window(deliveries.select(KEY, "inserted_at"), moment, lookback).where(
-        F.col(KEY).isNotNull()
-    )
+    keyed = trailing_window(deliveries, moment, lookback).select(KEY).where(F.col(KEY).isNotNull())
     k = math.ceil(1 / (phi - eps))
     tracked = math.ceil(8 / eps)
     sketch = keyed.agg(

@@ -49,7 +49,7 @@ def window_row_count(
 ) -> DataFrame:
     """``(as_of, total)``: all rows of the window, NULL keys included; 0 if empty."""
     deliveries, moment = _window(spark, source, as_of)
-    return trailing_window(deliveries.select("inserted_at"), moment, lookback).agg(
+    return trailing_window(deliveries, moment, lookback).select("inserted_at").agg(
         t.ts_lit(moment).alias("as_of"), F.count(F.lit(1)).alias("total")
     )
 

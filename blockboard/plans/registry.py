@@ -98,7 +98,7 @@ def idle_registered_builders(
     """``(builder_pubkey, n_registry_rows)``: registered keys with no delivery in the window."""
     deliveries = src.deliveries(spark, source)
     moment = params.resolve_as_of(deliveries, as_of)
-    active = trailing_window(deliveries.select(KEY, "inserted_at"), moment, lookback).select(KEY)
+    active = trailing_window(deliveries, moment, lookback).select(KEY)
     reg = src.registry(spark, source).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_registry_rows"))
     return reg.join(active.where(F.col(KEY).isNotNull()).distinct(), KEY, "left_anti")
 

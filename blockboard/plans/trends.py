@@ -38,18 +38,28 @@ def builder_hourly_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def builder_first_last_seen(spark: SparkSession, source: str) -> DataFrame:
-    """``(builder_pubkey, rows, first_seen, last_seen, active_days)`` per key."""
-    return (
+    """``(builder_pubkey, rows, first_seen, last_seen, active_days)`` per key.
+
+    Two levels of aggregation -- per key and calendar day, then per key --
+    count the active days without a distinct aggregate, and the first level
+    runs partially before its shuffle, so a dominant key costs nothing extra.
+    """
+    per_day = (
         src.deliveries(spark, source)
         .where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
+        .groupBy(KEY, F.to_date("inserted_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("inserted_at").alias("first_seen"),
             F.max("inserted_at").alias("last_seen"),
-            F.countDistinct(F.to_date("inserted_at")).alias("active_days"),
         )
     )
+    return per_day.groupBy(KEY).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("day").alias("active_days"),
+    )
 
 
 def _range(spark, source, start, end, before: int = 0):

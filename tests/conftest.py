@@ -8,12 +8,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("payload_deliveries", "block_builders", "builder_aliases", "block_profitability")
 
 
 def source(name: str) -> str:
@@ -41,13 +39,3 @@ def spark():
 def scratch():
     """A new folder for one test's tables."""
     return tempfile.mkdtemp(prefix="blockboard-test-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view per relay table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = os.path.join(folder, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con
