@@ -49,6 +49,10 @@ def _rule(widths: Sequence[Column]) -> Column:
     return F.concat(*parts)
 
 
+def _field_length(name: str):
+    return lambda row: F.length(row[name])
+
+
 def render(
     rows: DataFrame,
     groups: DataFrame,
@@ -60,38 +64,31 @@ def render(
     """``(report, *by, message)``: one message per row of ``groups``.
 
     ``rows`` holds ``(*by, pos, *columns)``; groups without rows get a
-    header-only table.
+    header-only table.  Each group's rows are gathered once, sorted by
+    ``pos``, and the widths and lines are computed on that array, so the
+    whole rendering is one aggregation and one join.
     """
     by = list(by)
-    names = [f"_c{i}" for i in range(len(columns))]
-    cells = rows.select(
-        *by,
-        "pos",
+    names = [f"c{i}" for i in range(len(columns))]
+    cell = F.struct(
+        F.col("pos"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in zip(columns, names)],
     )
-    longest = cells.groupBy(*by).agg(*[F.max(F.length(n)).alias(f"{n}_w") for n in names])
-    widths = groups.select(*by).join(longest, by, "left").select(
-        *by,
-        *[
-            F.greatest(F.lit(len(c)), F.coalesce(F.col(f"{n}_w"), F.lit(0))).alias(f"{n}_w")
-            for c, n in zip(columns, names)
-        ],
-    )
-    wcols = [F.col(f"{n}_w") for n in names]
-    body = (
-        cells.join(widths, by)
-        .select(*by, F.struct("pos", _line([F.col(n) for n in names], wcols).alias("line")).alias("l"))
-        .groupBy(*by)
-        .agg(F.array_sort(F.collect_list("l")).alias("lines"))
-    )
-    rule = _rule(wcols)
-    head = F.array(
-        F.lit(title), F.lit("```"), rule, _line([F.lit(c) for c in columns], wcols), rule
+    gathered = rows.groupBy(*by).agg(F.array_sort(F.collect_list(cell)).alias("_rows"))
+    empty = F.array().cast(gathered.schema["_rows"].dataType)
+    table = groups.select(*by).join(gathered, by, "left").withColumn(
+        "_rows", F.coalesce(F.col("_rows"), empty)
     )
+    for c, n in zip(columns, names):
+        longest = F.array_max(F.transform("_rows", _field_length(n)))
+        table = table.withColumn(f"_w{n}", F.greatest(F.lit(len(c)), F.coalesce(longest, F.lit(0))))
+    widths = [F.col(f"_w{n}") for n in names]
+    rule = _rule(widths)
+    head = F.array(F.lit(title), F.lit("```"), rule, _line([F.lit(c) for c in columns], widths), rule)
+    body = F.transform("_rows", lambda r: _line([r[n] for n in names], widths))
     tail = F.array(rule, F.lit("```"))
-    lines = F.coalesce(F.transform("lines", lambda x: x["line"]), F.array().cast("array<string>"))
-    return widths.join(body, by, "left").select(
+    return table.select(
         F.lit(report).alias("report"),
         *by,
-        F.array_join(F.concat(head, lines, tail), "\n").alias("message"),
+        F.array_join(F.concat(head, body, tail), "\n").alias("message"),
     )

@@ -42,11 +42,14 @@ def registry_latest_by_key(spark: SparkSession, source: str) -> DataFrame:
     """One registry row per exact key: the most recently updated one.
 
     NULL ``updated_at`` ranks below any value; remaining ties by description
-    ascending, NULL last.  An upper-case spelling stays a key of its own.
+    ascending, NULL last, then by the other columns, so the pick never
+    depends on row order.  An upper-case spelling stays a key of its own.
     """
     reg = src.registry(spark, source)
     newest = Window.partitionBy(KEY).orderBy(
-        F.desc_nulls_last("updated_at"), F.asc_nulls_last("description")
+        F.desc_nulls_last("updated_at"),
+        F.asc_nulls_last("description"),
+        *[F.asc_nulls_last(c) for c in ("created_at", "is_high_prio", "is_blacklisted", "collateral_wei")],
     )
     return reg.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
 
