@@ -114,15 +114,21 @@ def multi_lookback_counts(
 ) -> DataFrame:
     """``(lookback_days, builder_pubkey, n)`` for several windows in one scan.
 
-    The scan reads the longest window once; each row is counted under every
-    lookback whose window holds it.
+    The scan reads the longest window once.  Each row is counted once, under
+    the shortest lookback whose window holds it (its *band*); the counts of a
+    lookback are then the sums over its band and all shorter ones, a join of
+    the small per-band counts with the list of lookbacks.
     """
-    longest = max(lookback_days)
-    rows = c.w.trailing_window(deliveries, as_of, longest).select("builder_pubkey", "inserted_at")
+    days = sorted(set(lookback_days))
     end = t.to_datetime(as_of)
-    member = F.filter(
-        F.array(*[F.lit(d) for d in sorted(lookback_days)]),
-        lambda d: F.col("inserted_at") >= t.ts_lit(end) - F.make_dt_interval(days=d),
+    rows = c.w.trailing_window(deliveries, end, days[-1]).select("builder_pubkey", "inserted_at")
+    band = F.lit(days[-1])
+    for d in reversed(days[:-1]):
+        band = F.when(F.col("inserted_at") >= t.ts_lit(end - t.parse_duration(d)), F.lit(d)).otherwise(band)
+    per_band = c.key_counts(rows.select("builder_pubkey", band.alias("band")), by=["band"])
+    lookbacks = deliveries.sparkSession.createDataFrame([(d,) for d in days], "lookback_days int")
+    return (
+        per_band.join(F.broadcast(lookbacks), F.col("band") <= F.col("lookback_days"))
+        .groupBy("lookback_days", "builder_pubkey")
+        .agg(F.sum("n").cast("bigint").alias("n"))
     )
-    exploded = rows.select("builder_pubkey", F.explode(member).alias("lookback_days"))
-    return c.key_counts(exploded, by=["lookback_days"])
