@@ -47,3 +47,11 @@ def test_command_line_values_follow_defaults():
     assert _convert("12", 10) == 12
     assert _convert("1,7", (1, 7, 30)) == (1, 7)
     assert _convert("2026-06-30", None) == "2026-06-30"
+
+
+def test_rows_up_to_now_counts_against_its_own_clock(spark):
+    from blockboard.plans import breakdowns
+
+    row = breakdowns.rows_up_to_now(spark, source("odd")).first()
+    stamps = src.deliveries(spark, source("odd")).select("inserted_at").toPandas()["inserted_at"]
+    assert row.n == int((stamps.dropna() <= row.now_ts).sum())
