@@ -116,8 +116,8 @@ def multi_lookback_counts(
 
     The scan reads the longest window once.  Each row is counted once, under
     the shortest lookback whose window holds it (its *band*); the counts of a
-    lookback are then the sums over its band and all shorter ones, a join of
-    the small per-band counts with the list of lookbacks.
+    lookback are then the sums over its band and all shorter ones, taken from
+    the small per-band counts.
     """
     days = sorted(set(lookback_days))
     end = t.to_datetime(as_of)
@@ -126,9 +126,9 @@ def multi_lookback_counts(
     for d in reversed(days[:-1]):
         band = F.when(F.col("inserted_at") >= t.ts_lit(end - t.parse_duration(d)), F.lit(d)).otherwise(band)
     per_band = c.key_counts(rows.select("builder_pubkey", band.alias("band")), by=["band"])
-    lookbacks = deliveries.sparkSession.createDataFrame([(d,) for d in days], "lookback_days int")
+    holding = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d >= F.col("band"))
     return (
-        per_band.join(F.broadcast(lookbacks), F.col("band") <= F.col("lookback_days"))
+        per_band.select("builder_pubkey", "n", F.explode(holding).alias("lookback_days"))
         .groupBy("lookback_days", "builder_pubkey")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )

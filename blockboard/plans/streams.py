@@ -213,7 +213,11 @@ def stream_deliveries_ingest(
     stream = _stream(spark, source, folder, glob, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge.append_new_ids(spark, path, batch)
+        batch = batch.persist()
+        try:
+            merge.append_new_ids(spark, path, batch)
+        finally:
+            batch.unpersist()
 
     daily.run_available(stream, f"{out}/_checkpoint", batch=on_batch)
     return spark.read.schema(schemas.PAYLOAD_DELIVERIES).parquet(path)
