@@ -4,9 +4,9 @@ The running maximum of ``inserted_at`` in id (arrival) order is a prefix scan
 over the whole table.  A window ordered by id without a partition would pull
 every row into one task, so the scan runs in two levels instead:
 
-1. ids are cut into contiguous buckets of about ``rows_per_bucket`` rows; a
-   window per bucket gives each row the maximum of the earlier rows of its
-   own bucket, in parallel;
+1. ids are cut into contiguous buckets of at most about ``rows_per_bucket``
+   rows, and at least a few per core; a window per bucket gives each row the
+   maximum of the earlier rows of its own bucket, in parallel;
 2. the per-bucket maxima (one row per bucket, a number we choose and so
    bound) get an exclusive running maximum, which is broadcast back so each
    row also sees the maximum of all earlier buckets.
@@ -44,7 +44,10 @@ def prefix_max_before(
     lo, hi, n = bounds
     if n == 0:
         return rows.withColumn("max_before", F.lit(None).cast(rows.schema[value].dataType))
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    # Enough buckets to keep every core busy, few enough to bound the broadcast.
+    parallel = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil(n / rows_per_bucket), min(parallel, math.ceil(n / 1000)))
+    buckets = max(1, min(MAX_BUCKETS, wanted))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucketed = rows.withColumn(
         "_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
@@ -74,7 +77,9 @@ def late_rows(
     """``(id, inserted_at, max_before, lag_us)`` for records more than ``delay`` late.
 
     Considers distinct ids with ``lo <= inserted_at < hi`` (copies of an id are
-    identical, so each counts once).
+    identical, so each counts once).  The copies collapse in a partial
+    aggregation before any shuffle, so even an id stored a billion times
+    reaches the bucket windows once.
     """
     ts = F.col("inserted_at")
     in_range = deliveries.select("id", "inserted_at").where((ts >= t.ts_lit(lo)) & (ts < t.ts_lit(hi)))
