@@ -44,9 +44,7 @@ STORED_COUNTS = T.StructType(
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path`` with ``schema``, or None when nothing is stored yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
