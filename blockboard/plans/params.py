@@ -46,17 +46,48 @@ def data_span(
     now: datetime | None = None,
     ts: str = "inserted_at",
 ) -> Span:
-    """The :class:`Span` of plausible delivery stamps (see the module notes)."""
+    """The :class:`Span` of plausible delivery stamps (see the module notes).
+
+    On a table laid out by ``day`` (the calendar date of ``inserted_at``, as
+    written by the day-partitioned rewrite) the candidate days come from the
+    partition column and the stamps are read only in those days' partitions,
+    instead of scanning the whole column.
+    """
     now = now or t.utc_now()
     col = F.col(ts)
     plausible = (col > t.ts_lit(t.EPOCH)) & (col <= t.ts_lit(now))
-    lo, hi = deliveries.where(plausible).agg(F.min(col), F.max(col)).first()
+    lo = hi = None
+    if "day" in deliveries.columns:
+        lo, hi = _span_from_days(deliveries, plausible, col, now)
+    if hi is None:
+        lo, hi = deliveries.where(plausible).agg(F.min(col), F.max(col)).first()
     if hi is None:
         tick = t.latest_tick_at_or_before(now, at)
         return Span(tick.date(), tick)
     return Span(lo.date(), t.latest_tick_at_or_before(hi, at))
 
 
+def _span_from_days(deliveries: DataFrame, plausible, col, now: datetime):
+    """Oldest and newest plausible stamps, read from three day partitions only.
+
+    The candidates are the epoch's own day, the first day after it and the
+    newest day not after today; a plausible stamp cannot lie in any other
+    day without moving those bounds.  Returns ``(None, None)`` when the
+    newest day holds no plausible stamp, so the caller scans the column.
+    """
+    day = F.col("day")
+    epoch_day = t.EPOCH.date()
+    after_epoch = (day > t.date_lit(epoch_day)) & (day <= t.date_lit(now))
+    first_day, last_day = deliveries.where(after_epoch).agg(F.min(day), F.max(day)).first()
+    if last_day is None:
+        return None, None
+    days = [t.date_lit(d) for d in (epoch_day, first_day, last_day)]
+    lo, hi = deliveries.where(day.isin(*days) & plausible).agg(F.min(col), F.max(col)).first()
+    if hi is None or hi.date() != last_day:
+        return None, None
+    return lo, hi
+
+
 def resolve_as_of(
     deliveries: DataFrame, as_of: datetime | date | str | None, at: str | time | timedelta = t.DEFAULT_AT
 ) -> datetime:

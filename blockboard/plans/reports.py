@@ -135,11 +135,11 @@ def multi_lookback_leaderboard(
     )
 
 
-def _series_inputs(spark, source, start, end, at):
+def _series_inputs(spark, source, start, end, at) -> tuple[DataFrame, DataFrame]:
+    """Daily counts of the range and its ticks."""
     deliveries = src.deliveries(spark, source)
     first, last = params.resolve_range(deliveries, start, end, at)
-    counts = r.range_counts(deliveries, first, last, at)
-    return counts, t.tick_range(spark, first, last, at), first, last
+    return r.range_counts(deliveries, first, last, at), t.tick_range(spark, first, last, at)
 
 
 def builder_leaderboard_series(
@@ -158,7 +158,7 @@ def builder_leaderboard_series(
     its ``others`` row, also with an empty window.  Returns
     ``(as_of, pos, builder_pubkey, blocks, description)``.
     """
-    counts, ticks, _, _ = _series_inputs(spark, source, start, end, at)
+    counts, ticks = _series_inputs(spark, source, start, end, at)
     return r.leaderboard_series(counts, src.registry(spark, source), ticks, above, limit)
 
 
@@ -176,7 +176,7 @@ def org_share_series(
     Returns ``(as_of, pos, org, blocks, share)``; ticks with empty windows
     have no rows.
     """
-    counts, _, _, _ = _series_inputs(spark, source, start, end, at)
+    counts, _ = _series_inputs(spark, source, start, end, at)
     return r.org_share_series(counts, src.registry(spark, source), src.aliases(spark, source), limit)
 
 

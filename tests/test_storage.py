@@ -93,3 +93,12 @@ def test_merged_counts_equal_a_recount_and_skip_repeats(spark, scratch):
     merge.merge_daily_counts(spark, table, parts[1], "batch-1")
     merge.merge_daily_counts(spark, table, parts[0], "batch-0")
     assert spark_rows(merge.read_daily_counts(spark, table)) == spark_rows(c.daily_counts(deliveries))
+
+
+def test_span_of_a_day_laid_out_table_equals_the_flat_one(spark, scratch):
+    from blockboard.plans import params
+
+    out = os.path.join(scratch, "by_day")
+    storage.write_by_day(src.deliveries(spark, ODD), out)
+    laid_out = spark.read.schema(storage.DAY_PARTITIONED).parquet(out)
+    assert params.data_span(laid_out) == params.data_span(src.deliveries(spark, ODD))
