@@ -11,6 +11,7 @@ import pytest
 from blockboard.functions import time as t
 from blockboard.operators import reports
 from blockboard.plans import reports as jobs
+from blockboard.plans import storage
 from blockboard.sources import tables as src
 from conftest import source
 
@@ -86,3 +87,25 @@ def test_registry_is_broadcast(tables):
     dl, reg, _ = tables
     plan = executed_plan(reports.leaderboard_at(dl, reg, AS_OF))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.fixture(scope="module")
+def day_laid_out(spark, tmp_path_factory):
+    """The sf0.01 tables with deliveries rewritten by day."""
+    folder = str(tmp_path_factory.mktemp("by_day"))
+    storage.write_by_day(src.deliveries(spark, SF), src.table_path(folder, src.DELIVERIES))
+    for name in (src.REGISTRY, src.ALIASES, src.PROFITABILITY):
+        src.read_table(spark, SF, name).write.parquet(src.table_path(folder, name))
+    return folder
+
+
+def test_day_layout_prunes_partitions_and_changes_nothing(spark, tables, day_laid_out):
+    _, reg, al = tables
+    laid_out = spark.read.schema(storage.DAY_PARTITIONED).parquet(src.table_path(day_laid_out, src.DELIVERIES))
+    plan = executed_plan(reports.org_share_at(laid_out, reg, al, AS_OF))
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    flat = jobs.daily_org_share(spark, SF, as_of=AS_OF).collect()
+    by_day = jobs.daily_org_share(spark, day_laid_out, as_of=AS_OF).collect()
+    assert flat == by_day
+    assert jobs.report_digest(spark, day_laid_out, start="2026-06-01", end="2026-06-05").count() == 10
+
