@@ -187,13 +187,19 @@ def series_digests(
     end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
     reports: tuple[str, ...] = (r.LEADERBOARD, r.ORG_SHARE),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``(report, as_of, message)`` for the chosen reports over a date range.
 
-    Both reports read one count of the range: the plan reuses its exchange.
+    Both reports read one count of the range (the plan reuses its exchange);
+    ``counts`` may hold daily counts computed earlier, covering at least the
+    range.
     """
-    deliveries = src.deliveries(spark, source)
-    counts = r.range_counts(deliveries, start, end, at)
+    if counts is None:
+        counts = r.range_counts(src.deliveries(spark, source), start, end, at)
+    else:
+        bounds = (t.ts_lit(t.tick_of(start, at)), t.ts_lit(t.tick_of(end, at)))
+        counts = counts.where(F.col("as_of").between(*bounds))
     ticks = t.tick_range(spark, start, end, at)
     registry = src.registry(spark, source)
     board = share = None
@@ -299,7 +305,8 @@ def report_backfill_resume(
 ) -> DataFrame:
     """Backfill both digests over a date range, resumably; return the sink.
 
-    Days are published in chunks of ``chunk_days`` consecutive dates.  After
+    The days still to publish are counted in one pass into ``output/_counts``;
+    they are then published in chunks of ``chunk_days`` consecutive dates.  After
     each chunk's digests are in the sink (``output/sink``), its dates are
     recorded in ``output/_published``; a later call with the same ``output``
     skips the recorded dates and runs the rest.  ``max_chunks`` bounds the
@@ -318,8 +325,18 @@ def report_backfill_resume(
         done = {row["report_date"] for row in per_day.where("n = 2").collect()}
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     runs = _runs([d for d in days if d not in done], chunk_days)
-    for lo, hi in runs[:max_chunks] if max_chunks is not None else runs:
-        sink.publish_digests(series_digests(spark, source, lo, hi, at), f"{out}/sink")
+    runs = runs[:max_chunks] if max_chunks is not None else runs
+    if runs:
+        # Count the days still to publish once and store the counts beside
+        # the sink: every chunk then ranks and renders from that small table
+        # without scanning the fact table again.
+        counts_path = f"{out}/_counts"
+        counts = r.range_counts(src.deliveries(spark, source), runs[0][0], runs[-1][1], at)
+        counts.write.mode("overwrite").parquet(counts_path)
+        counts = spark.read.schema(schemas.DAILY_COUNTS).parquet(counts_path)
+    for lo, hi in runs:
+        digests = series_digests(spark, source, lo, hi, at, counts=counts)
+        sink.publish_digests(digests, f"{out}/sink")
         record = [(report, lo + timedelta(days=i)) for i in range((hi - lo).days + 1)
                   for report in (r.LEADERBOARD, r.ORG_SHARE)]
         spark.createDataFrame(record, PUBLISHED).write.mode("append").parquet(ledger)
