@@ -60,3 +60,26 @@ def test_partitioning_changes_nothing(spark, rows, reg, parts):
     one = reports.org_share_at(dl, reg_df, aliases(spark), AS_OF).collect()
     many = reports.org_share_at(dl.repartition(parts), reg_df.repartition(parts), aliases(spark), AS_OF).collect()
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+stamp = st.one_of(
+    st.none(),
+    st.integers(min_value=0, max_value=4 * 24).map(lambda h: START + timedelta(hours=h)),
+    st.integers(min_value=-10**6, max_value=4 * 86400 * 10**6).map(lambda us: START + timedelta(microseconds=us)),
+)
+
+
+@slow
+@given(st.lists(st.tuples(st.sampled_from(KEYS[:3] + [None]), stamp), max_size=60))
+def test_daily_counts_match_closed_days(spark, rows):
+    got = {(r.as_of, r.builder_pubkey): r.n for r in c.daily_counts(deliveries(spark, rows)).collect()}
+    want: dict = {}
+    for key, ts in rows:
+        if ts is None:
+            continue
+        first = START + timedelta(days=-2)
+        for d in range(8):
+            tick = first + timedelta(days=d)
+            if tick - timedelta(days=1) <= ts <= tick:
+                want[(tick, key)] = want.get((tick, key), 0) + 1
+    assert got == want
