@@ -31,6 +31,10 @@ KEY = "builder_pubkey"
 # Rows per output file when rewriting by day, so a busy day spreads over files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# The delivery table laid out by calendar day, and the dated registry snapshots.
+DAY_PARTITIONED = T.StructType([*schemas.PAYLOAD_DELIVERIES.fields, T.StructField("day", T.DateType())])
+SNAPSHOT = T.StructType([T.StructField("snapshot_date", T.DateType()), *schemas.BLOCK_BUILDERS.fields])
+
 
 def invalid_reason() -> F.Column:
     """Why a delivery row is invalid, or NULL when it is valid.
@@ -69,9 +73,6 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output}/quarantine")
 
 
-DAY_PARTITIONED = T.StructType([*schemas.PAYLOAD_DELIVERIES.fields, T.StructField("day", T.DateType())])
-
-
 def write_by_day(deliveries: DataFrame, path: str) -> None:
     """Write deliveries partitioned by ``day`` = date of ``inserted_at``.
 
@@ -104,9 +105,6 @@ def deliveries_day_partitioned_write(
     return back.select("day", "id", "inserted_at", KEY, "block_hash", "value")
 
 
-SNAPSHOT = T.StructType([T.StructField("snapshot_date", T.DateType()), *schemas.BLOCK_BUILDERS.fields])
-
-
 def registry_snapshot_load(
     spark: SparkSession,
     source: str,

@@ -55,3 +55,15 @@ def test_rows_up_to_now_counts_against_its_own_clock(spark):
     row = breakdowns.rows_up_to_now(spark, source("odd")).first()
     stamps = src.deliveries(spark, source("odd")).select("inserted_at").toPandas()["inserted_at"]
     assert row.n == int((stamps.dropna() <= row.now_ts).sum())
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    import os
+
+    from blockboard.__main__ import main
+
+    out = os.path.join(scratch, "counts")
+    args = ["window_row_count", "--source", source("sf0.001"), "--as-of", "2026-06-30 08:00:00", "--write", out]
+    assert main(args) == 0
+    row = spark.read.parquet(out).first()
+    assert row.as_of.isoformat() == "2026-06-30T08:00:00" and row.total > 0
