@@ -1,0 +1,34 @@
+"""Keeping one row per key when copies are identical.
+
+``dropDuplicates`` shuffles every row by its key.  When repeats are rare, it
+is cheaper to find the repeated keys first (a shuffle of keys only, partially
+aggregated), pass every other row through untouched, and shuffle only the
+rows whose key repeats.  The repeated keys are broadcast only after counting
+them: above ``broadcast_limit`` keys the plain ``dropDuplicates`` runs
+instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blockboard.session import work_dir
+
+# Repeated keys broadcast at most: 4 million 8-byte ids, about 32 MB.
+BROADCAST_LIMIT = 4_000_000
+
+
+def distinct_by_key(df: DataFrame, key: str = "id", broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """One row per ``key``; rows sharing a key must be identical copies."""
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key)
+    )
+    work_dir(df.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() > broadcast_limit:
+        return df.dropDuplicates([key])
+    flagged = df.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), key, "left")
+    once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
+    copies = flagged.where(F.col("_repeated")).drop("_repeated").dropDuplicates([key])
+    return once.unionByName(copies)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from blockboard.functions import time as t
 from blockboard.functions.text import is_canonical_key
+from blockboard.operators.dedup import distinct_by_key
 from blockboard.plans import params
 from blockboard.session import run_folder
 from blockboard.sinks.tables import replace_partitions
@@ -55,14 +56,14 @@ def deliveries_ingest(spark: SparkSession, source: str, *, output: str | None =
     the clean rows to ``output/clean``.  Both are overwritten, so a rerun on
     the same input gives the same tables.  Validity is a property of a
     record, equal across its copies, so rows are split before the duplicates
-    are dropped: the large clean side and the small quarantine side each
-    shuffle only their own rows.
+    are dropped; on the large clean side only the rows whose id repeats are
+    shuffled (:func:`blockboard.operators.dedup.distinct_by_key`).
     """
     out = output or run_folder(spark, "deliveries_ingest")
     raw = src.deliveries(spark, source).withColumn("reason", invalid_reason())
     quarantine = raw.where(F.col("reason").isNotNull()).dropDuplicates(["id"])
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = raw.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
+    clean = distinct_by_key(raw.where(F.col("reason").isNull()).drop("reason"), "id")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.schema(schemas.PAYLOAD_DELIVERIES).parquet(f"{out}/clean")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from blockboard.operators import counts as c
@@ -102,3 +103,12 @@ def test_span_of_a_day_laid_out_table_equals_the_flat_one(spark, scratch):
     storage.write_by_day(src.deliveries(spark, ODD), out)
     laid_out = spark.read.schema(storage.DAY_PARTITIONED).parquet(out)
     assert params.data_span(laid_out) == params.data_span(src.deliveries(spark, ODD))
+
+
+@pytest.mark.parametrize("limit", [0, 4_000_000])
+def test_distinct_by_key_equals_drop_duplicates(spark, limit):
+    from blockboard.operators.dedup import distinct_by_key
+
+    deliveries = src.deliveries(spark, ODD)
+    got = distinct_by_key(deliveries, "id", broadcast_limit=limit)
+    assert spark_rows(got) == spark_rows(deliveries.dropDuplicates(["id"]))
