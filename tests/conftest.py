@@ -1,24 +1,15 @@
-"""Shared fixtures: one local Spark session, the test tables and DuckDB views.
+"""Shared fixtures: one local Spark session and a scratch folder per test.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
+The test tables are found through ``data.source`` (``TEST_DATA_DIR``).
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def source(name: str) -> str:
-    """Path of one test data folder, such as ``sf0.01`` or ``odd``."""
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

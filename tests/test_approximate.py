@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blockboard.operators import counts as c
 from blockboard.plans import approximate, params
 from blockboard.sources import tables as src
-from conftest import source
+from data import source
 
 FOLDERS = [name for name in ("sf0.01", "odd") if os.path.isdir(source(name))]
 

@@ -7,7 +7,7 @@ import pytest
 
 from blockboard.operators.arrival import late_rows, prefix_max_before
 from blockboard.sources import tables as src
-from conftest import source
+from data import source
 from datetime import timedelta
 
 

@@ -13,7 +13,7 @@ from blockboard.operators import reports
 from blockboard.plans import reports as jobs
 from blockboard.plans import storage
 from blockboard.sources import tables as src
-from conftest import source
+from data import source
 
 SF = source("sf0.01")
 AS_OF = "2026-06-30 08:00:00"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blockboard.plans import reports
 from blockboard.sinks import tables as sink
-from conftest import source
+from data import source
 from rows import spark_rows
 
 SF = source("sf0.01")

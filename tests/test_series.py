@@ -12,7 +12,7 @@ from blockboard.operators import counts as c
 from blockboard.operators import reports
 from blockboard.sources import tables as src
 from cases import AS_OF, BASE_REGISTRY, aliases, base_rows, deliveries, registry
-from conftest import source
+from data import source
 
 SF = source("sf0.01")
 TICKS = ["2026-05-01", "2026-05-20", "2026-06-15", "2026-06-30"]

@@ -12,7 +12,7 @@ from blockboard.sources import schemas
 from blockboard.sources import tables as src
 from blockboard.sources.inline import inline_values
 from cases import ALIASES, BASE_REGISTRY, registry
-from conftest import source
+from data import source
 
 
 def test_tables_read_with_declared_schemas(spark):

@@ -12,7 +12,7 @@ from blockboard.operators import counts as c
 from blockboard.plans import storage
 from blockboard.sinks import merge
 from blockboard.sources import tables as src
-from conftest import source
+from data import source
 from rows import spark_rows
 
 ODD = source("odd")

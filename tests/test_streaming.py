@@ -14,7 +14,7 @@ from blockboard.operators import reports
 from blockboard.plans import streams
 from blockboard.sources import tables as src
 from cases import deliveries
-from conftest import source
+from data import source
 from rows import spark_rows
 
 SF = source("sf0.01")

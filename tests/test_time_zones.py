@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from blockboard.plans import expected, reports, streams, trends
-from conftest import source
+from data import source
 from rows import diff, duck, duck_rows, spark_rows
 
 JOBS = {
