@@ -143,3 +143,19 @@ def test_latest_tick():
     assert t.latest_tick_at_or_before(datetime(2026, 6, 30, 23, 53)) == datetime(2026, 6, 30, 8)
     assert t.latest_tick_at_or_before(datetime(2026, 6, 30, 7, 0)) == datetime(2026, 6, 29, 8)
     assert t.latest_tick_at_or_before(datetime(2026, 6, 30, 8, 0)) == datetime(2026, 6, 30, 8)
+
+
+def test_percent_text_matches_decimal_half_up(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    pairs = [(p, t_) for t_ in (1, 2, 3, 7, 16, 80, 999, 12345, 10**12 + 7) for p in range(0, 40)] + [
+        (t_, t_) for t_ in (1, 9, 10**12)
+    ]
+    df = spark.createDataFrame([(p, q) for p, q in pairs if p <= q], "p bigint, t bigint")
+    got = {
+        (r.p, r.t): r.shown
+        for r in df.select("p", "t", num.percent_text(num.percent_tenths(F.col("p"), F.col("t"))).alias("shown")).collect()
+    }
+    for (p, q), shown in got.items():
+        tenths = (Decimal(1000 * p) / Decimal(q)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        assert shown == f"{int(tenths) // 10}.{int(tenths) % 10}%"
