@@ -30,9 +30,10 @@ def _publish_day(
     rows: DataFrame,
     digest: DataFrame,
     output: str,
-    schema,
+    schema: T.StructType,
     as_of: datetime,
 ) -> DataFrame:
+    """Publish one day's rows and digest; return the rows read back, in rank order."""
     sink.publish_report_rows(rows, f"{output}/rows")
     sink.publish_digests(digest, f"{output}/digests")
     back = sink.read_report_rows(spark, f"{output}/rows", schema)
