@@ -114,3 +114,23 @@ def test_late_rows_are_dropped_and_reported(spark, scratch):
     got = {r.as_of: (r.streamed, r.recounted, r.dropped) for r in report.collect()}
     assert got[datetime(2024, 1, 2, 8)] == (1, 2, 1)
     assert got[datetime(2024, 1, 4, 8)] == (2, 2, 0)
+
+
+def test_digest_stream_equals_batch_digests_after_restart(spark, scratch, landing):
+    folder, land, table = landing
+    out = os.path.join(scratch, "digests")
+    kwargs = {"output": out, "folder": folder, "glob": "*.parquet"}
+    land(0)
+    streams.stream_report_digests(spark, SF, **kwargs)
+    land(1)
+    sink_rows = streams.stream_report_digests(spark, SF, **kwargs)
+    counts = closed_counts(table)
+    days = counts.select("as_of").distinct()
+    registry = src.registry(spark, SF)
+    want = reports.digests(
+        reports.leaderboard_series(counts, registry, days),
+        reports.org_share_series(counts, registry, src.aliases(spark, SF)),
+        days,
+    )
+    assert spark_rows(sink_rows.select("report", "as_of", "message")) == spark_rows(want)
+    assert sink_rows.count() == sink_rows.select("report", "report_date").distinct().count()
