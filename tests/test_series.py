@@ -75,3 +75,15 @@ def test_one_moment_equals_series_at_hand_built_tick(spark):
     counts = reports.range_counts(dl, "2024-01-02", "2024-01-02")
     series = reports.leaderboard_series(counts, reg, t.tick_range(spark, "2024-01-02", "2024-01-02"))
     assert rows(series, "pos") == rows(reports.leaderboard_at(dl, reg, AS_OF), "pos")
+
+
+def test_multi_lookback_equals_one_window_each(spark, tables):
+    from blockboard.plans import reports as jobs
+
+    dl, reg, _ = tables
+    as_of = "2026-06-20 08:00:00"
+    combined = jobs.multi_lookback_leaderboard(spark, SF, as_of=as_of)
+    for days in (1, 7, 30):
+        one = reports.leaderboard_at(dl, reg, as_of, f"{days} days").drop("as_of")
+        part = combined.where(F.col("lookback_days") == days).drop("lookback_days")
+        assert rows(part, "pos") == rows(one, "pos")

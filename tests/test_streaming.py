@@ -134,3 +134,16 @@ def test_digest_stream_equals_batch_digests_after_restart(spark, scratch, landin
     )
     assert spark_rows(sink_rows.select("report", "as_of", "message")) == spark_rows(want)
     assert sink_rows.count() == sink_rows.select("report", "report_date").distinct().count()
+
+
+def test_org_share_stream_equals_series_after_restart(spark, scratch, landing):
+    folder, land, table = landing
+    out = os.path.join(scratch, "share")
+    kwargs = {"output": out, "folder": folder, "glob": "*.parquet"}
+    land(0)
+    streams.stream_daily_org_share(spark, SF, **kwargs)
+    land(1)
+    streamed = streams.stream_daily_org_share(spark, SF, **kwargs)
+    counts = closed_counts(table)
+    want = reports.org_share_series(counts, src.registry(spark, SF), src.aliases(spark, SF))
+    assert spark_rows(streamed) == spark_rows(want)
