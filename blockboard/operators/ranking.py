@@ -86,11 +86,16 @@ def leaderboard(
     """
     by = list(by)
     top = listed_keys(counts, registry, above, limit, by, key)
-    kept = top.groupBy(*by).agg(
-        F.sum("blocks").alias("listed"), F.max("pos").alias("last_pos")
+    # One aggregate per group gives the window total (over all counts) and
+    # the listed sum and last position (over the kept rows).
+    none = F.lit(None).cast("bigint")
+    parts = counts.select(*by, F.col("n").alias("_n"), none.alias("_b"), none.alias("_p")).unionByName(
+        top.select(*by, none.alias("_n"), F.col("blocks").alias("_b"), F.col("pos").cast("bigint").alias("_p"))
     )
-    totals = groups.select(*by).join(day_totals(counts, by), by, "left")
-    others = totals.join(kept, by, "left").select(
+    summary = parts.groupBy(*by).agg(
+        F.sum("_n").alias("total"), F.sum("_b").alias("listed"), F.max("_p").alias("last_pos")
+    )
+    others = groups.select(*by).join(summary, by, "left").select(
         *by,
         (F.coalesce(F.col("last_pos"), F.lit(0)) + 1).cast("int").alias("pos"),
         F.lit(OTHERS).alias(key),
