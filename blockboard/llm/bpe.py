@@ -18,6 +18,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,12 +26,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-#: Words whose tokens are remembered at most; then memory starts anew.
-REMEMBERED = 200_000
+#: Words, and pieces of text between white space, whose ids are remembered at most.
+REMEMBERED = 400_000
 #: Added to a word's last character, which makes it a symbol of its own.
 _LAST = 0x10000
 
 
+class _Remembered(dict):
+    """Results of a function; when they are too many, it starts anew."""
+
+    def __init__(self, function):
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        made = self[key] = self._function(key)
+        return made
+
+
 class BytePairs:
     """Encoder and decoder of one vocabulary, given as the text of its file."""
 
@@ -52,11 +66,15 @@ class BytePairs:
             self._merges.setdefault(pair, (rank, model["vocab"][left + right]))
         self._ids = ids
         self._matches = ahocorasick.Automaton()
+        self._lengths, self._shorter = [0] * (max(ids.values()) + 1), [-1] * (max(ids.values()) + 1)
         for text, number in ids.items():
-            self._matches.add_word(text, (len(text), number))
+            self._matches.add_word(text, (len(text) - 1, number))
+            self._lengths[number] = len(text)
+            self._shorter[number] = next((ids[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in ids), -1)
         self._matches.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._fits: dict[int, bool] = {}
+        self._words = _Remembered(self._encode_word)
+        self._chunks = _Remembered(self._encode_chunk)
 
         names = {**{number: token for token, number in model["vocab"].items()}, **{v: k for k, v in self._special.items()}}
         pieces = [(names.get(k, "") + " ").encode() for k in range(max(names) + 1)]
@@ -85,53 +103,50 @@ class BytePairs:
 
     def _compatible(self, before: int, token: int) -> bool:
         """Whether the two tokens stay as they are side by side; -1 is a word's start."""
-        fits = self._fits.get((before, token))
-        if fits is None:
-            pair = [token] if before < 0 else [before, token]
-            fits = self._fits[before, token] = self._merged("".join(self._text[x] for x in pair)) == pair
+        pair = [token] if before < 0 else [before, token]
+        fits = self._fits[before << 32 | token] = self._merged("".join(self._text[x] for x in pair)) == pair
         return fits
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         text = self._ended(word)
-        starting: list[list[int]] = [[] for _ in text]  # tokens from each place, shortest first
-        for end, (length, token) in self._matches.iter(text):
-            starting[end - length + 1].append(token)
-        tokens: list[int] = []
-        places, dead, place = [], bytearray(len(text) + 1), 0
-        while place < len(text):
-            options = starting[place]
-            while options:
-                token = options[-1]
-                end = place + len(self._text[token])
-                if not dead[end] and self._compatible(tokens[-1] if tokens else -1, token):
-                    tokens.append(token)
-                    places.append(place)
-                    place = end
-                    break
-                options.pop()
-            else:
-                dead[place] = 1
-                place = places.pop()
-                tokens.pop()
-                starting[place].pop()
-        return tuple(tokens)
+        size, lengths, fitting = len(text), self._lengths, self._fits.get
+        longest = [-1] * size
+        for end, (back, token) in self._matches.iter(text):
+            longest[end - back] = token  # matches come by their end, so the last one is the longest
+        tokens, dead, place, before, token = [], set(), 0, -1, longest[0]
+        while place < size:
+            while token >= 0:
+                end = place + lengths[token]
+                if end not in dead:
+                    fits = fitting(before << 32 | token)
+                    if self._compatible(before, token) if fits is None else fits:
+                        break
+                token = self._shorter[token]
+            if token >= 0:
+                tokens.append(token)
+                before, place = token, end
+                token = longest[place] if place < size else -1
+            else:  # nothing fits here: shorten the token before
+                dead.add(place)
+                last = tokens.pop()
+                place -= lengths[last]
+                before, token = tokens[-1] if tokens else -1, self._shorter[last]
+        return np.array(tokens, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        ids: list[int] = []
+        ids = []
         for part in self._specials.split(text) if self._specials else [text]:
             if part in self._special:
-                ids.append(self._special[part])
-                continue
-            for word, _ in self._split(self._normalize(part)) if part else ():
-                known = self._words.get(word)
-                if known is None:
-                    if len(self._words) >= REMEMBERED:
-                        self._words.clear()
-                        self._fits.clear()
-                    known = self._words[word] = self._encode_word(word)
-                ids.extend(known)
-        return np.array(ids, "<u4")
+                ids.append(np.array([self._special[part]], "<u4").tobytes())
+            else:
+                ids.extend(map(self._chunks.__getitem__, part.encode().split()))
+        return np.frombuffer(b"".join(ids), "<u4")
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        """Ids of text between white space, which neither normalizer nor splitter looks across."""
+        words = self._split(self._normalize(chunk.decode()))
+        return b"".join([self._words[word] for word, _ in words])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' texts in UTF-8, separated by spaces, as for a vocabulary without decoder."""
@@ -143,6 +158,12 @@ class BytePairs:
         return self._bytes[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes()[:-1]
 
 
+@lru_cache(maxsize=2)
+def _shared(vocabulary: str) -> BytePairs:
+    """One encoder for all tasks of a Python worker, so that what it remembers lasts."""
+    return BytePairs(vocabulary)
+
+
 def encoded(docs: DataFrame, vocabulary_path: str, keep: list[str], digests: bool = False) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the encoding of every whole ``text``.
 
@@ -155,7 +176,7 @@ def encoded(docs: DataFrame, vocabulary_path: str, keep: list[str], digests: boo
         vocabulary = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(vocabulary)
+        pairs = _shared(vocabulary)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blockboard.llm import bpe, language, mixing, near_duplicates, quality, rules
+from blockboard.llm import bpe, language, mixing, near_duplicates, quality, repeats, rules, url_rules, vector_search
 
 #: Documents whose hashed id leaves this remainder are held out of all learning.
 HELD_OUT, PARTS = 2, 4
@@ -60,3 +60,29 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and hashes of every document's ids and decoded text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoded(_table(spark, folder, "documents"), path, ["doc_id"], digests=True)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, among all vectors, of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the listed rule that says so.
+
+    A page's path ends in the number of the document taken from it, so the
+    documents' labels are the pages' labels: toxic or poor ones are bad.
+    """
+    pages = _table(spark, folder, "pages")
+    number = F.regexp_extract(url_rules.host_and_path(F.col("url"))[1], r"/(\d{1,18})(\.\w+)?/?$", 1)
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.coalesce((F.col("toxic") == 1) | (F.col("quality") == 0), F.lit(False))).alias("bad")
+    )
+    numbered = pages.select("url", number.try_cast("long").alias("doc_id"))
+    return url_rules.judge_urls(pages, numbered.join(labels, "doc_id").select("url", "bad"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    return repeats.without_repeats(_table(spark, folder, "documents"), ["doc_id"], digests=True)
