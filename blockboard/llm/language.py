@@ -20,6 +20,8 @@ LANGUAGES = 500
 SAMPLES, LONGEST, DICTIONARY = 60, 20_000, 100_000
 #: Bytes compressed at once.
 PIECE = 4096
+#: Compression level.  Lower ones miss most of a raw dictionary's short matches.
+LEVEL = 6
 #: A best size that is closer to the second best than this part of it is doubtful.
 MARGIN = 0.02
 
@@ -52,7 +54,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str]) -
         packers = {}
         for lang, text in sorted(dictionaries.items()):
             raw = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=3)
+            raw.precompute_compress(level=LEVEL)
             packers[lang] = zstandard.ZstdCompressor(
                 dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False
             )
