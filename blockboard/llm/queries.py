@@ -15,25 +15,25 @@ from blockboard.llm import bpe, language, mixing, near_duplicates, quality, repe
 HELD_OUT, PARTS = 2, 4
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/{name}.parquet")
 
 
-def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+def mixed_sources(spark: SparkSession, source: str) -> DataFrame:
     """The documents, repeated so that small sources gain weight on large ones."""
-    return mixing.mix_sources(_table(spark, folder, "documents"))
+    return mixing.mix_sources(_table(spark, source, "documents"))
 
 
-def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Text measures and the rules' verdict for every document."""
-    return rules.judged(_table(spark, folder, "documents"), [F.col("doc_id")]).select(
+    return rules.judged(_table(spark, source, "documents"), [F.col("doc_id")]).select(
         "doc_id", *rules.BASE, "base_failed", "kept"
     )
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Every document's near-duplicate component and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, source, "documents"))
 
 
 def _with_held_out(docs: DataFrame) -> DataFrame:
@@ -41,48 +41,48 @@ def _with_held_out(docs: DataFrame) -> DataFrame:
     return docs.withColumn("held_out", F.coalesce(part == HELD_OUT, F.lit(False)))
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality score, learned from the documents labelled good."""
-    docs = _with_held_out(_table(spark, folder, "documents").select("doc_id", "text"))
-    trusted = _with_held_out(_table(spark, folder, "labels")).where("quality = 1 and not held_out")
+    docs = _with_held_out(_table(spark, source, "documents").select("doc_id", "text"))
+    trusted = _with_held_out(_table(spark, source, "labels")).where("quality = 1 and not held_out")
     scored = quality.quality_scores(docs, trusted, docs.where("not held_out"), ["doc_id", "held_out"])
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
 
 
-def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     """Every document's language, learned from the labelled documents not held out."""
-    docs = _with_held_out(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    docs = _with_held_out(_table(spark, source, "documents").select("doc_id", "text", "lang"))
     learned = language.learned_dictionaries(docs.where("doc_id is not null and not held_out"))
     return language.identify(docs, learned, ["doc_id", "held_out"])
 
 
-def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+def token_digests(spark: SparkSession, source: str) -> DataFrame:
     """Token counts and hashes of every document's ids and decoded text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encoded(_table(spark, folder, "documents"), path, ["doc_id"], digests=True)
+    return bpe.encoded(_table(spark, source, "documents"), path, ["doc_id"], digests=True)
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five best matches, among all vectors, of every fiftieth one."""
-    vectors = _table(spark, folder, "embeddings")
+    vectors = _table(spark, source, "embeddings")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether each page's URL is allowed, and the listed rule that says so.
 
     A page's path ends in the number of the document taken from it, so the
     documents' labels are the pages' labels: toxic or poor ones are bad.
     """
-    pages = _table(spark, folder, "pages")
+    pages = _table(spark, source, "pages")
     number = F.regexp_extract(url_rules.host_and_path(F.col("url"))[1], r"/(\d{1,18})(\.\w+)?/?$", 1)
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+    labels = _table(spark, source, "labels").groupBy("doc_id").agg(
         F.max(F.coalesce((F.col("toxic") == 1) | (F.col("quality") == 0), F.lit(False))).alias("bad")
     )
     numbered = pages.select("url", number.try_cast("long").alias("doc_id"))
     return url_rules.judge_urls(pages, numbered.join(labels, "doc_id").select("url", "bad"))
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere too."""
-    return repeats.without_repeats(_table(spark, folder, "documents"), ["doc_id"], digests=True)
+    return repeats.without_repeats(_table(spark, source, "documents"), ["doc_id"], digests=True)

@@ -14,29 +14,29 @@ from blockboard.llm import bpe, mixing, near_duplicates, repeats, rules
 from blockboard.llm.tables import stored
 
 
-def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents that the adaptive quality rules reject."""
     return rules.keep_sound(docs)
 
 
-def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def near_duplicate_removal(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     return near_duplicates.keep_one(docs)
 
 
-def repeated_passage_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def repeated_passage_removal(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut passages that occur elsewhere too, and count characters anew."""
     others = [name for name in docs.columns if name != "text"]
     cut = repeats.without_repeats(docs, others)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def source_mixing(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Repeat or leave out documents so that small sources gain weight."""
     return mixing.mix_sources(docs).select(docs.columns)
 
 
-def tokenization(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def tokenization(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Replace each text with its token ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoded(docs, path, ["doc_id", "lang", "source"])
@@ -51,9 +51,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents table in ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+def run(spark: SparkSession, source: str) -> DataFrame:
+    """Apply all stages to the documents table in ``source``."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
+        docs = stored(stage(spark, docs, source), f"corpus-{name.replace(' ', '-')}")
     return docs
