@@ -7,8 +7,7 @@ every row into one task, so the scan runs in two levels instead:
 1. ids are cut into contiguous buckets of at most about ``rows_per_bucket``
    rows, and at least a few per core; a window per bucket gives each row the
    maximum of the earlier rows of its own bucket, in parallel;
-2. the per-bucket maxima (one row per bucket, a number we choose and so
-   bound) get an exclusive running maximum, which is broadcast back so each
+2. the per-bucket maxima (one row for a million records) get an exclusive running maximum, which is broadcast back so each
    row also sees the maximum of all earlier buckets.
 """
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from blockboard.functions import time as t
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
 
 
 def prefix_max_before(
@@ -47,7 +45,7 @@ def prefix_max_before(
     # Enough buckets to keep every core busy, few enough to bound the broadcast.
     parallel = 4 * rows.sparkSession.sparkContext.defaultParallelism
     wanted = max(math.ceil(n / rows_per_bucket), min(parallel, math.ceil(n / 1000)))
-    buckets = max(1, min(MAX_BUCKETS, wanted))
+    buckets = max(1, wanted)
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucketed = rows.withColumn(
         "_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")

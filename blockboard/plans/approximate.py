@@ -33,11 +33,11 @@ DISTINCT_RSD = 0.02
 
 
 def approx_distinct_builders_daily(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None, rsd: float = DISTINCT_RSD
+    spark: SparkSession, source: str, *, start: Day, end: Day, rsd: float = DISTINCT_RSD
 ) -> DataFrame:
     """``(as_of, approx_builders)``: estimated distinct non-NULL keys per day with keys."""
     deliveries = src.deliveries(spark, source)
-    first, last = params.resolve_range(deliveries, start, end)
+    first, last = params.resolve_range(start, end)
     rows = range_rows(deliveries, first, last).select(KEY, "inserted_at")
     days = with_day_ticks(rows).where(
         F.col("as_of").between(t.ts_lit(t.tick_of(first)), t.ts_lit(t.tick_of(last)))
@@ -66,7 +66,7 @@ def approx_builder_heavy_hitters(
     ``phi - eps / 2``.
     """
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     keyed = trailing_window(deliveries, moment, lookback).select(KEY).where(F.col(KEY).isNotNull())
     k = math.ceil(1 / (phi - eps))
     tracked = math.ceil(8 / eps)
@@ -84,8 +84,8 @@ def approx_daily_count_quantiles(
     spark: SparkSession,
     source: str,
     *,
-    start: Day = None,
-    end: Day = None,
+    start: Day,
+    end: Day,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """``(as_of, keys, p50, p90)``: approximate quantiles of per-key daily counts.
@@ -94,7 +94,7 @@ def approx_daily_count_quantiles(
     at most ``keys / 10,000`` positions.
     """
     deliveries = src.deliveries(spark, source)
-    first, last = params.resolve_range(deliveries, start, end)
+    first, last = params.resolve_range(start, end)
     counts = c.daily_counts(deliveries, first, last).where(F.col(KEY).isNotNull())
     q = counts.groupBy("as_of").agg(
         F.count(F.lit(1)).alias("keys"),

@@ -30,7 +30,7 @@ Lookback = timedelta | str | int
 
 def _window(spark: SparkSession, source: str, as_of: When):
     deliveries = src.deliveries(spark, source)
-    return deliveries, params.resolve_as_of(deliveries, as_of)
+    return deliveries, params.resolve_as_of(as_of)
 
 
 def trailing_window_filter(
@@ -167,7 +167,9 @@ def share_percent_text(
     """
     deliveries, moment = _window(spark, source, as_of)
     counts = c.window_counts(deliveries, moment, lookback)
-    keyed = counts.where(F.col("builder_pubkey").isNotNull()).join(c.day_totals(counts), "as_of")
+    # written against the counts, so the key filter stays above the one scan
+    has_key = F.when(F.col("builder_pubkey").isNull(), F.lit(False)).otherwise(F.col("n") > 0)
+    keyed = counts.where(has_key).join(c.day_totals(counts), "as_of")
     tenths = num.percent_tenths(F.col("n"), F.col("total"))
     return keyed.select(
         "builder_pubkey",

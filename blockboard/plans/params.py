@@ -1,125 +1,33 @@
-"""Run parameters of the jobs and their defaults.
+"""Run parameters of the jobs.
 
-A scheduled run passes its moment (``as_of``) or its date range explicitly.
-When it does not, the defaults come from the delivery table itself:
-
-* ``as_of`` is the latest daily tick the feed has reached: the greatest tick
-  at or before the newest delivery.  On a live feed read at 08:00 that is the
-  current tick; on a table that stopped growing it is the last tick with data,
-  rather than an empty window ending now.
-* a date range runs from the date of the oldest delivery to the date of that
-  latest tick.
-
-Stamps after the current clock and stamps at or before the Unix epoch (an
-unset clock) cannot be real delivery times and are ignored for these defaults;
-the reports themselves still count them wherever their window reaches them.
-Resolving the defaults costs one aggregate over the ``inserted_at`` column;
-pass the parameters to skip it.
+A scheduled run passes its moment or its date.  Without one, a report is for the
+current time and a daily run for today.  Date ranges have no default: which days a
+series or a backfill covers is for the caller to say, not for the data or the
+clock.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from datetime import date, datetime
 
 from blockboard.functions import time as t
 
 
-@dataclass(frozen=True)
-class Span:
-    """What the delivery table covers: the oldest date and the latest tick."""
-
-    first_date: date
-    latest_tick: datetime
-
-    @property
-    def last_date(self) -> date:
-        return self.latest_tick.date()
-
-
-def data_span(
-    deliveries: DataFrame,
-    at: str | time | timedelta = t.DEFAULT_AT,
-    now: datetime | None = None,
-    ts: str = "inserted_at",
-) -> Span:
-    """The :class:`Span` of plausible delivery stamps (see the module notes).
-
-    On a table laid out by ``day`` (the calendar date of ``inserted_at``, as
-    written by the day-partitioned rewrite) the candidate days come from the
-    partition column and the stamps are read only in those days' partitions,
-    instead of scanning the whole column.
-    """
-    now = now or t.utc_now()
-    col = F.col(ts)
-    plausible = (col > t.ts_lit(t.EPOCH)) & (col <= t.ts_lit(now))
-    lo = hi = None
-    if "day" in deliveries.columns:
-        lo, hi = _span_from_days(deliveries, plausible, col, now)
-    if hi is None:
-        lo, hi = deliveries.where(plausible).agg(F.min(col), F.max(col)).first()
-    if hi is None:
-        tick = t.latest_tick_at_or_before(now, at)
-        return Span(tick.date(), tick)
-    return Span(lo.date(), t.latest_tick_at_or_before(hi, at))
-
-
-def _span_from_days(deliveries: DataFrame, plausible, col, now: datetime):
-    """Oldest and newest plausible stamps, read from three day partitions only.
-
-    The candidates are the epoch's own day, the first day after it and the
-    newest day not after today; a plausible stamp cannot lie in any other
-    day without moving those bounds.  Returns ``(None, None)`` when the
-    newest day holds no plausible stamp, so the caller scans the column.
-    """
-    day = F.col("day")
-    epoch_day = t.EPOCH.date()
-    after_epoch = (day > t.date_lit(epoch_day)) & (day <= t.date_lit(now))
-    first_day, last_day = deliveries.where(after_epoch).agg(F.min(day), F.max(day)).first()
-    if last_day is None:
-        return None, None
-    days = [t.date_lit(d) for d in (epoch_day, first_day, last_day)]
-    lo, hi = deliveries.where(day.isin(*days) & plausible).agg(F.min(col), F.max(col)).first()
-    if hi is None or hi.date() != last_day:
-        return None, None
-    return lo, hi
-
-
-def resolve_as_of(
-    deliveries: DataFrame, as_of: datetime | date | str | None, at: str | time | timedelta = t.DEFAULT_AT
-) -> datetime:
-    """``as_of`` as a datetime, defaulting to the latest tick of the data."""
-    if as_of is None:
-        return data_span(deliveries, at).latest_tick
-    if isinstance(as_of, str) and as_of.strip().lower() == "now":
+def resolve_as_of(as_of: datetime | date | str | None) -> datetime:
+    """``as_of`` as a datetime; None and "now" are the current time."""
+    if as_of is None or isinstance(as_of, str) and as_of.strip().lower() == "now":
         return t.utc_now()
     return t.to_datetime(as_of)
 
 
-def resolve_range(
-    deliveries: DataFrame,
-    start: date | datetime | str | None,
-    end: date | datetime | str | None,
-    at: str | time | timedelta = t.DEFAULT_AT,
-) -> tuple[date, date]:
-    """``(start, end)`` dates, each defaulting to the data's span."""
-    if start is None or end is None:
-        span = data_span(deliveries, at)
-        start = span.first_date if start is None else start
-        end = span.last_date if end is None else end
+def resolve_range(start: date | datetime | str, end: date | datetime | str) -> tuple[date, date]:
+    """``(start, end)`` as dates; both belong to the range."""
     first, last = t.to_date(start), t.to_date(end)
     if last < first:
         raise ValueError(f"end date {last} is before start date {first}")
     return first, last
 
 
-def resolve_run_date(
-    deliveries: DataFrame, run_date: date | datetime | str | None, at: str | time | timedelta = t.DEFAULT_AT
-) -> date:
-    """A run date, defaulting to the date of the latest tick of the data."""
-    if run_date is None:
-        return data_span(deliveries, at).last_date
-    return t.to_date(run_date)
+def resolve_run_date(run_date: date | datetime | str | None) -> date:
+    """``run_date`` as a date; None is today."""
+    return t.utc_now().date() if run_date is None else t.to_date(run_date)

@@ -100,7 +100,7 @@ def idle_registered_builders(
 ) -> DataFrame:
     """``(builder_pubkey, n_registry_rows)``: registered keys with no delivery in the window."""
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     active = trailing_window(deliveries, moment, lookback).select(KEY)
     reg = src.registry(spark, source).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_registry_rows"))
     return reg.join(active.where(F.col(KEY).isNotNull()).distinct(), KEY, "left_anti")
@@ -151,7 +151,7 @@ def builder_registry_coverage(
     empty days give zeros.
     """
     deliveries = src.deliveries(spark, source)
-    first, last = params.resolve_range(deliveries, start, end)
+    first, last = params.resolve_range(start, end)
     counts = with_registration(c.daily_counts(deliveries, first, last), registered_keys(spark, source))
     key = F.col(KEY)
     per_day = counts.groupBy("as_of").agg(

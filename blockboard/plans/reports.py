@@ -34,7 +34,7 @@ def _publish_day(
     as_of: datetime,
 ) -> DataFrame:
     """Publish one day's rows and digest; return the rows read back, in rank order."""
-    sink.publish_report_rows(rows, f"{output}/rows")
+    sink.publish_report_day(rows, f"{output}/rows", as_of.date())
     sink.publish_digests(digest, f"{output}/digests")
     back = sink.read_report_rows(spark, f"{output}/rows", schema)
     return back.where(F.col("report_date") == t.date_lit(as_of)).orderBy("pos")
@@ -60,7 +60,7 @@ def daily_builder_leaderboard(
     ``(builder_pubkey, blocks, description)`` in rank order.
     """
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     rows = r.leaderboard_at(deliveries, src.registry(spark, source), moment, lookback, above, limit)
     rows = rows.cache()
     digest = r.digests(rows, None, r.moment(deliveries, moment))
@@ -87,7 +87,7 @@ def daily_org_share(
     ``(org, blocks, share)`` in rank order.
     """
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     rows = r.org_share_at(
         deliveries, src.registry(spark, source), src.aliases(spark, source), moment, lookback, limit
     ).cache()
@@ -107,7 +107,7 @@ def weekly_org_share(
 ) -> DataFrame:
     """The organisation share report over a trailing week: ``(org, blocks, share)``."""
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     rows = r.org_share_at(
         deliveries, src.registry(spark, source), src.aliases(spark, source), moment, "7 days", limit
     )
@@ -128,7 +128,7 @@ def multi_lookback_leaderboard(
     Returns ``(lookback_days, pos, builder_pubkey, blocks, description)``.
     """
     deliveries = src.deliveries(spark, source)
-    moment = params.resolve_as_of(deliveries, as_of)
+    moment = params.resolve_as_of(as_of)
     counts = r.multi_lookback_counts(deliveries, moment, list(lookback_days))
     groups = spark.createDataFrame([(d,) for d in lookback_days], "lookback_days int")
     return r.ranking.leaderboard(
@@ -139,7 +139,7 @@ def multi_lookback_leaderboard(
 def _series_inputs(spark, source, start, end, at) -> tuple[DataFrame, DataFrame]:
     """Daily counts of the range and its ticks."""
     deliveries = src.deliveries(spark, source)
-    first, last = params.resolve_range(deliveries, start, end, at)
+    first, last = params.resolve_range(start, end)
     return r.range_counts(deliveries, first, last, at), t.tick_range(spark, first, last, at)
 
 
@@ -147,8 +147,8 @@ def builder_leaderboard_series(
     spark: SparkSession,
     source: str,
     *,
-    start: date | str | None = None,
-    end: date | str | None = None,
+    start: date | str,
+    end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
     above: int = 10,
     limit: int = 20,
@@ -167,8 +167,8 @@ def org_share_series(
     spark: SparkSession,
     source: str,
     *,
-    start: date | str | None = None,
-    end: date | str | None = None,
+    start: date | str,
+    end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
     limit: int = 10,
 ) -> DataFrame:
@@ -215,8 +215,8 @@ def report_digest(
     spark: SparkSession,
     source: str,
     *,
-    start: date | str | None = None,
-    end: date | str | None = None,
+    start: date | str,
+    end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
 ) -> DataFrame:
     """Digest messages of both reports for every tick of a date range.
@@ -224,7 +224,7 @@ def report_digest(
     One row ``(report, as_of, message)`` per report and tick; a tick without
     rows gets a header-only table.
     """
-    first, last = params.resolve_range(src.deliveries(spark, source), start, end, at)
+    first, last = params.resolve_range(start, end)
     return series_digests(spark, source, first, last, at)
 
 
@@ -232,8 +232,8 @@ def report_sink(
     spark: SparkSession,
     source: str,
     *,
-    start: date | str | None = None,
-    end: date | str | None = None,
+    start: date | str,
+    end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
     output: str | None = None,
 ) -> DataFrame:
@@ -243,7 +243,7 @@ def report_sink(
     replaces only the days it carries, so rerunning a range (or any part of
     it, in any order) leaves one row per report and day.
     """
-    first, last = params.resolve_range(src.deliveries(spark, source), start, end, at)
+    first, last = params.resolve_range(start, end)
     path = output or run_folder(spark, "report_sink")
     sink.publish_digests(series_digests(spark, source, first, last, at), path)
     return sink.read_sink(spark, path)
@@ -264,7 +264,7 @@ def daily_stats_run(
     Missed earlier dates are not caught up.  Returns ``(report, as_of,
     message)`` for the run date, read back from the sink.
     """
-    day = params.resolve_run_date(src.deliveries(spark, source), run_date, at)
+    day = params.resolve_run_date(run_date)
     path = output or run_folder(spark, "daily_stats_run")
     failures = []
     for report in (r.LEADERBOARD, r.ORG_SHARE):
@@ -297,8 +297,8 @@ def report_backfill_resume(
     spark: SparkSession,
     source: str,
     *,
-    start: date | str | None = None,
-    end: date | str | None = None,
+    start: date | str,
+    end: date | str,
     at: str | time | timedelta = t.DEFAULT_AT,
     output: str | None = None,
     chunk_days: int = 7,
@@ -316,7 +316,7 @@ def report_backfill_resume(
     day is ever missing or doubled.  Returns ``(report, report_date, as_of,
     message)`` for the range.
     """
-    first, last = params.resolve_range(src.deliveries(spark, source), start, end, at)
+    first, last = params.resolve_range(start, end)
     out = output or run_folder(spark, "report_backfill")
     ledger = f"{out}/_published"
     done: set[date] = set()

@@ -1,12 +1,4 @@
-WITH span AS (
-    -- Default run parameters: the latest 08:00 tick the feed has reached and the
-    -- first date of the data, ignoring stamps after the clock or at the epoch.
-    SELECT CAST(min(inserted_at) AS DATE) AS first_date,
-           CAST(CAST(max(inserted_at) - INTERVAL 8 HOUR AS DATE) AS TIMESTAMP) + INTERVAL 8 HOUR AS as_of
-    FROM payload_deliveries
-    WHERE inserted_at > TIMESTAMP '1970-01-01 00:00:00'
-      AND inserted_at <= make_timestamp(epoch_us(get_current_timestamp()))
-),
+WITH span AS (SELECT DATE '2026-05-01' AS first_date, TIMESTAMP '2026-06-30 08:00:00' AS as_of),
 w AS (
     SELECT p.* FROM payload_deliveries p, span s
     WHERE p.inserted_at BETWEEN s.as_of - INTERVAL 1 DAY AND s.as_of

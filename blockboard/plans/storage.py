@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from blockboard.functions import time as t
 from blockboard.functions.text import is_canonical_key
-from blockboard.operators.dedup import distinct_by_key
 from blockboard.plans import params
 from blockboard.session import run_folder
+from blockboard.sinks import tables as sink
 from blockboard.sinks.tables import replace_partitions
 from blockboard.sources import schemas
 from blockboard.sources import tables as src
@@ -52,26 +52,27 @@ def invalid_reason() -> F.Column:
 def deliveries_ingest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Clean delivery table: one row per distinct id among valid rows.
 
-    Invalid rows go, one per id, to ``output/quarantine`` with a ``reason``;
-    the clean rows to ``output/clean``.  Both are overwritten, so a rerun on
-    the same input gives the same tables.  Validity is a property of a
-    record, equal across its copies, so rows are split before the duplicates
-    are dropped; on the large clean side only the rows whose id repeats are
-    shuffled (:func:`blockboard.operators.dedup.distinct_by_key`).
+    Invalid rows go, one per id, to the partition ``kind=quarantine`` of
+    ``output`` with a ``reason``, and the clean rows to ``kind=clean``.  A rerun
+    replaces both.  The table is read, shuffled and written once.
     """
     out = output or run_folder(spark, "deliveries_ingest")
-    raw = src.deliveries(spark, source).withColumn("reason", invalid_reason())
-    quarantine = raw.where(F.col("reason").isNotNull()).dropDuplicates(["id"])
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = distinct_by_key(raw.where(F.col("reason").isNull()).drop("reason"), "id")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.schema(schemas.PAYLOAD_DELIVERIES).parquet(f"{out}/clean")
+    kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    rows = src.deliveries(spark, source).withColumn("reason", invalid_reason()).withColumn("kind", kind)
+    rows.dropDuplicates(["id", "kind"]).write.mode("overwrite").partitionBy("kind").parquet(out)
+    return _ingested(spark, out, "clean").drop("reason")
+
+
+def _ingested(spark: SparkSession, output: str, kind: str) -> DataFrame:
+    """The rows of one kind; ``kind`` is a partition, so only its files are read."""
+    extra = [T.StructField(name, T.StringType()) for name in ("reason", "kind")]
+    schema = T.StructType([*schemas.PAYLOAD_DELIVERIES.fields, *extra])
+    return sink.read_partitioned(spark, output, schema).where(F.col("kind") == kind).drop("kind")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The quarantine table written by :func:`deliveries_ingest`."""
-    schema = T.StructType([*schemas.PAYLOAD_DELIVERIES.fields, T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{output}/quarantine")
+    """The quarantined rows written by :func:`deliveries_ingest`, with their ``reason``."""
+    return _ingested(spark, output, "quarantine")
 
 
 def write_by_day(deliveries: DataFrame, path: str) -> None:
@@ -117,9 +118,9 @@ def registry_snapshot_load(
 
     Repeated keys and exact repeats are kept, with no trimming or repair; a
     rerun for the same date replaces that date's snapshot.  ``run_date``
-    defaults to the date of the data's latest tick.
+    defaults to today.
     """
-    day = params.resolve_run_date(src.deliveries(spark, source), run_date)
+    day = params.resolve_run_date(run_date)
     out = output or run_folder(spark, "registry_snapshots")
     rows = src.registry(spark, source).withColumn("snapshot_date", t.date_lit(day))
     replace_partitions(rows, out, ["snapshot_date"])

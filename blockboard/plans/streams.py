@@ -259,9 +259,16 @@ def stream_late_rows_dropped(
         batch = src.deliveries(spark, source)
     per_day = streamed.groupBy("as_of").agg(F.sum("n").alias("streamed"))
     recount = c.day_totals(c.daily_counts(batch, at=at)).withColumnRenamed("total", "recounted")
-    return per_day.join(recount, "as_of").select(
+    # the final watermark has closed every day before it, also days that lost all rows
+    newest = batch.agg(F.max("inserted_at")).first()[0]
+    if newest is None:
+        closed = recount.where(F.lit(False))
+    else:
+        closed = recount.where(F.col("as_of") < t.ts_lit(newest - t.parse_duration(delay)))
+    counted = F.coalesce("streamed", F.lit(0)).cast("bigint")
+    return closed.join(per_day, "as_of", "left").select(
         "as_of",
-        F.col("streamed").cast("bigint").alias("streamed"),
+        counted.alias("streamed"),
         F.col("recounted").cast("bigint").alias("recounted"),
-        (F.col("recounted") - F.col("streamed")).cast("bigint").alias("dropped"),
+        (F.col("recounted") - counted).cast("bigint").alias("dropped"),
     )

@@ -64,7 +64,7 @@ def builder_first_last_seen(spark: SparkSession, source: str) -> DataFrame:
 
 def _range(spark, source, start, end, before: int = 0):
     deliveries = src.deliveries(spark, source)
-    first, last = params.resolve_range(deliveries, start, end)
+    first, last = params.resolve_range(start, end)
     counts = c.daily_counts(deliveries, first - t.DAY * before, last)
     return deliveries, first, last, counts
 
@@ -75,7 +75,7 @@ def _org_day(spark, source, counts) -> DataFrame:
 
 
 def org_daily_share_series(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None
+    spark: SparkSession, source: str, *, start: Day, end: Day
 ) -> DataFrame:
     """``(as_of, org, blocks, total, share_pct)`` for every org of every day, no limit."""
     _, _, _, counts = _range(spark, source, start, end)
@@ -85,7 +85,7 @@ def org_daily_share_series(
 
 
 def org_share_day_over_day(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None
+    spark: SparkSession, source: str, *, start: Day, end: Day
 ) -> DataFrame:
     """Each organisation's share change from the previous day.
 
@@ -132,7 +132,7 @@ def daily_key_ranks(counts: DataFrame) -> DataFrame:
 
 
 def builder_rank_movement(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None
+    spark: SparkSession, source: str, *, start: Day, end: Day
 ) -> DataFrame:
     """``(as_of, builder_pubkey, blocks, rank, prev_rank)`` over a date range.
 
@@ -140,16 +140,15 @@ def builder_rank_movement(
     the range), NULL if it had no rows then.
     """
     _, first, last, counts = _range(spark, source, start, end, before=1)
-    ranks = daily_key_ranks(counts)
-    prev = ranks.select(
-        (F.col("as_of") + F.lit(t.DAY)).alias("as_of"), KEY, F.col("rank").alias("prev_rank")
-    )
+    by_day = Window.partitionBy(KEY).orderBy("as_of")
+    day_before = F.lag("as_of").over(by_day) == F.col("as_of") - F.lit(t.DAY)
+    ranks = daily_key_ranks(counts).withColumn("prev_rank", F.when(day_before, F.lag("rank").over(by_day)))
     in_range = F.col("as_of").between(t.ts_lit(t.tick_of(first)), t.ts_lit(t.tick_of(last)))
-    return ranks.where(in_range).join(prev, ["as_of", KEY], "left")
+    return ranks.where(in_range).select("as_of", KEY, "blocks", "rank", "prev_rank")
 
 
 def builder_concentration_daily(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None
+    spark: SparkSession, source: str, *, start: Day, end: Day
 ) -> DataFrame:
     """``(as_of, total, keyed, keys, top1_pct, top5_pct, hhi)`` per day with keyed rows.
 
@@ -179,7 +178,7 @@ def builder_concentration_daily(
 
 
 def consecutive_days_above_threshold(
-    spark: SparkSession, source: str, *, start: Day = None, end: Day = None, above: int = 10
+    spark: SparkSession, source: str, *, start: Day, end: Day, above: int = 10
 ) -> DataFrame:
     """``(builder_pubkey, run_days, first_as_of, last_as_of)``: each key's longest run.
 

@@ -9,24 +9,21 @@ Two merges keep stored data current from new batches:
 * :func:`merge_daily_counts` adds a batch's per-key daily counts into a
   counts table partitioned by day.  Each day partition records the batches
   merged into it, so merging a batch twice -- or re-running a merge that died
-  half-way -- adds nothing the second time.  The merged partitions are
-  checkpointed to the shared checkpoint folder before they overwrite the
-  partitions they were read from.
+  half-way -- adds nothing the second time.  The merged partitions are written
+  beside the table before they replace the partitions they were read from.
 """
 
 from __future__ import annotations
 
 from datetime import time, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockboard.functions import time as t
 from blockboard.operators import counts as c
-from blockboard.session import work_dir
-from blockboard.sinks.tables import replace_partitions
+from blockboard.sinks.tables import read_if_present, replace_partitions
 
 KEY = "builder_pubkey"
 
@@ -41,16 +38,6 @@ STORED_COUNTS = T.StructType(
 )
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at ``path`` with ``schema``, or None when nothing is stored yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
 def append_new_ids(spark: SparkSession, target_path: str, batch: DataFrame, key: str = "id") -> None:
     """Append the batch's records whose ``key`` the target does not hold yet.
 
@@ -68,6 +55,30 @@ def append_new_ids(spark: SparkSession, target_path: str, batch: DataFrame, key:
     fresh.write.mode("append").parquet(target_path)
 
 
+def _replace_days(merged: DataFrame, path: str) -> None:
+    """Replace the day partitions that ``merged`` holds, in a way that a crash can't undo.
+
+    Spark removes an old partition before it moves the new one in.  So the merged
+    rows first go to a folder beside the table; once they are complete there, they
+    are marked ready, and :func:`finish_pending` copies them over.
+    """
+    merged.write.mode("overwrite").parquet(f"{path}.pending/rows")
+    _mark(merged.sparkSession, path, True)
+    finish_pending(merged.sparkSession, path, merged.schema)
+
+
+def _mark(spark: SparkSession, path: str, ready: bool) -> None:
+    spark.createDataFrame([(ready,)], "ready boolean").write.mode("overwrite").parquet(f"{path}.pending/ready")
+
+
+def finish_pending(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Copy over the merged days that an earlier run left ready, if any."""
+    marks = read_if_present(spark, f"{path}.pending/ready", T.StructType.fromDDL("ready boolean"))
+    if marks is not None and not marks.where("ready").isEmpty():
+        replace_partitions(spark.read.schema(schema).parquet(f"{path}.pending/rows"), path, ["day"])
+        _mark(spark, path, False)
+
+
 def merge_daily_counts(
     spark: SparkSession,
     table_path: str,
@@ -80,6 +91,7 @@ def merge_daily_counts(
     Only the days the batch touches are rewritten.  A day that already lists
     ``batch_id`` is skipped, so a batch is never counted twice.
     """
+    finish_pending(spark, table_path, STORED_COUNTS)
     fresh = c.daily_counts(batch, at=at).withColumn("day", F.to_date("as_of"))
     stored = read_if_present(spark, table_path, STORED_COUNTS)
     if stored is None:
@@ -102,9 +114,7 @@ def merge_daily_counts(
             .agg(F.array_sort(F.collect_set("b")).alias("batches"))
         )
         merged = sums.join(day_batches, "day").select("as_of", KEY, "n", "batches", "day")
-    work_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, table_path, ["day"])
+    _replace_days(merged, table_path)
 
 
 def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -129,6 +139,7 @@ def upsert_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
     current count; stored rows of the same days that were not updated are
     kept.  Only the touched day partitions are rewritten.
     """
+    finish_pending(spark, path, CURRENT_COUNTS)
     stored = read_if_present(spark, path, CURRENT_COUNTS)
     if stored is None:
         merged = updates.select(*CURRENT_COUNTS.fieldNames())
@@ -142,8 +153,7 @@ def upsert_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
         merged = kept.select(*CURRENT_COUNTS.fieldNames()).unionByName(
             updates.select(*CURRENT_COUNTS.fieldNames())
         )
-    work_dir(spark)
-    replace_partitions(merged.checkpoint(eager=True), path, ["day"])
+    _replace_days(merged, path)
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:

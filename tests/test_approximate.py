@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blockboard.operators import counts as c
 from blockboard.plans import approximate, params
 from blockboard.sources import tables as src
-from data import source
+from data import DATES, dated, source
 
 FOLDERS = [name for name in ("sf0.01", "odd") if os.path.isdir(source(name))]
 
@@ -19,7 +19,7 @@ FOLDERS = [name for name in ("sf0.01", "odd") if os.path.isdir(source(name))]
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_builders_within_ten_percent(spark, folder):
     path = source(folder)
-    got = {r.as_of: r.approx_builders for r in approximate.approx_distinct_builders_daily(spark, path).collect()}
+    got = {r.as_of: r.approx_builders for r in dated(approximate.approx_distinct_builders_daily)(spark, path).collect()}
     days = c.daily_counts(src.deliveries(spark, path)).where(F.col("builder_pubkey").isNotNull())
     exact = {r.as_of: r.k for r in days.groupBy("as_of").agg(F.count(F.lit(1)).alias("k")).collect()}
     assert got and set(got) <= set(exact)
@@ -34,11 +34,12 @@ def test_heavy_hitters_guarantee(spark, folder, lookback):
     phi, eps = 0.01, 0.001
     got = {
         r.builder_pubkey: r.est_blocks
-        for r in approximate.approx_builder_heavy_hitters(spark, path, lookback=lookback, phi=phi, eps=eps).collect()
+        for r in dated(approximate.approx_builder_heavy_hitters)(
+            spark, path, lookback=lookback, phi=phi, eps=eps
+        ).collect()
     }
     deliveries = src.deliveries(spark, path)
-    as_of = params.resolve_as_of(deliveries, None)
-    counts = c.window_counts(deliveries, as_of, lookback).where(F.col("builder_pubkey").isNotNull())
+    counts = c.window_counts(deliveries, params.resolve_as_of(DATES["as_of"]), lookback).where(F.col("builder_pubkey").isNotNull())
     exact = {r.builder_pubkey: r.n for r in counts.collect()}
     keyed = sum(exact.values())
     for k, f in exact.items():
@@ -53,7 +54,7 @@ def test_heavy_hitters_guarantee(spark, folder, lookback):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_quantiles_land_near_their_ranks(spark, folder):
     path = source(folder)
-    got = {r.as_of: r for r in approximate.approx_daily_count_quantiles(spark, path).collect()}
+    got = {r.as_of: r for r in dated(approximate.approx_daily_count_quantiles)(spark, path).collect()}
     days = c.daily_counts(src.deliveries(spark, path)).where(F.col("builder_pubkey").isNotNull())
     lists = days.groupBy("as_of").agg(F.array_sort(F.collect_list("n")).alias("c")).collect()
     assert got

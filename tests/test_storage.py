@@ -96,19 +96,18 @@ def test_merged_counts_equal_a_recount_and_skip_repeats(spark, scratch):
     assert spark_rows(merge.read_daily_counts(spark, table)) == spark_rows(c.daily_counts(deliveries))
 
 
-def test_span_of_a_day_laid_out_table_equals_the_flat_one(spark, scratch):
-    from blockboard.plans import params
-
-    out = os.path.join(scratch, "by_day")
-    storage.write_by_day(src.deliveries(spark, ODD), out)
-    laid_out = spark.read.schema(storage.DAY_PARTITIONED).parquet(out)
-    assert params.data_span(laid_out) == params.data_span(src.deliveries(spark, ODD))
-
+@pytest.mark.parametrize("step", ["replace_partitions", "finish_pending"])
+def test_merge_that_died_is_finished_by_the_next(spark, scratch, monkeypatch, step):
+    deliveries = src.deliveries(spark, ODD)
+    parts = [deliveries.where("id % 2 = 0"), deliveries.where("id % 2 = 1")]
+    table = os.path.join(scratch, "counts")
+    merge.merge_daily_counts(spark, table, parts[0], "batch-0")
 
-@pytest.mark.parametrize("limit", [0, 4_000_000])
-def test_distinct_by_key_equals_drop_duplicates(spark, limit):
-    from blockboard.operators.dedup import distinct_by_key
+    def died(*_):
+        raise RuntimeError("executor lost")
 
-    deliveries = src.deliveries(spark, ODD)
-    got = distinct_by_key(deliveries, "id", broadcast_limit=limit)
-    assert spark_rows(got) == spark_rows(deliveries.dropDuplicates(["id"]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(merge, step, died)
+        merge.merge_daily_counts(spark, table, parts[1], "batch-1")
+    merge.merge_daily_counts(spark, table, parts[1], "batch-1")
+    assert spark_rows(merge.read_daily_counts(spark, table)) == spark_rows(c.daily_counts(deliveries))

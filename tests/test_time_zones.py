@@ -6,11 +6,13 @@ same rows whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from blockboard.plans import expected, reports, streams, trends
-from data import source
-from rows import diff, duck, duck_rows, spark_rows
+from blockboard.plans import reports, streams, trends
+from data import dated, source
+from rows import diff, spark_rows
 
 JOBS = {
     "builder_leaderboard_series": reports.builder_leaderboard_series,
@@ -24,12 +26,12 @@ JOBS = {
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kathmandu"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_same_rows_in_any_session_zone(spark, zone, name):
-    path = source("odd")
+    run = partial(dated(JOBS[name]), spark, source("odd"))
+    want = spark_rows(run())
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        got = spark_rows(JOBS[name](spark, path))
+        got = spark_rows(run())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    _, want = duck_rows(duck(path), expected.sql(name))
     assert got == want, diff(got, want)
