@@ -24,8 +24,8 @@ from blockboard.llm.suffixes import MOST, repeated
 from blockboard.llm.tables import packed, stored
 from blockboard.llm.windows import SPAN, units
 
-#: Different units of one anchor that a task sorts together at most.
-GROUP = 1_000
+#: Different units of one anchor that fit into one sort; a unit has under twice ``SPAN`` bytes.
+GROUP = MOST // (2 * SPAN)
 
 Batches = Iterator[pa.RecordBatch]
 
