@@ -12,7 +12,7 @@ list of one of the values that are rarest in the corpus: only a sketch's
 ``size - half + 1`` rarest values need lists.  A passage that half the corpus quotes
 makes no list for documents with enough text of their own.
 
-A list is first compared with its most central member.  What that links is joined,
+A list is first compared with its most central member, then with others.  What that links is joined,
 and only pairs that are still in different components are compared after that,
 so thousands of similar texts need about one comparison each, not one per pair.
 These last pairs meet in lists of the full sets' rarest shingles, where two texts
@@ -36,6 +36,8 @@ SKETCH = 64
 SIMILAR = 75
 #: Pairs whose estimate is under this are at least four deviations off the limit.
 ESTIMATE = 0.5
+#: Rounds that compare classes with chance members of their lists before all open pairs are.
+ROUNDS = 3
 
 
 def _summary(shingles: np.ndarray) -> tuple:
@@ -54,7 +56,8 @@ def signatures(docs: DataFrame, keep: list[str]) -> DataFrame:
 def _list_keys(classes: DataFrame, values: str, common: float) -> DataFrame:
     """``value``, ``class`` and ``central``: each class in the lists of its rarest shared values.
 
-    ``size`` counts its values and ``shared`` those that another class has too.
+    ``size`` counts its values and ``rest`` those that another class has too, from
+    this one on in the order from rare to common.
     ``central`` says how many classes have one of its values on average; it is
     highest for a text that others were made from.
     Classes that have at least the part ``common`` of their ``values`` in common
@@ -68,9 +71,9 @@ def _list_keys(classes: DataFrame, values: str, common: float) -> DataFrame:
     unshared = F.col("size") - F.size("values")
     lists = F.col("size") - F.ceil(F.col("size") * common).cast("int") + 1 - unshared
     listed = of_class.where(lists > 0).select(
-        "class", "size", F.size("values").alias("shared"), "central", F.explode(F.slice("values", 1, lists)).alias("v")
+        "class", "size", "central", F.size("values").alias("shared"), F.posexplode(F.slice("values", 1, lists)).alias("place", "v")
     )
-    return listed.withColumn("value", F.col("v.value")).drop("v")
+    return listed.select("class", "size", "central", (F.col("shared") - F.col("place")).alias("rest"), F.col("v.value").alias("value"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -109,33 +112,43 @@ def _open_lists(keys: DataFrame, roots: DataFrame) -> DataFrame:
 def _open_pairs(lists: DataFrame) -> DataFrame:
     """The pairs within ``lists`` that are in different components and may be similar.
 
-    Two sets have at most the smaller one's shared values in common.  Copies with
-    many changes of their own fall short of the limit by that alone.
+    After the rarest value that two sets have in common, they share at most the
+    smaller rest.  If that falls short of the limit, the pair is not made; other
+    values in common need not make it again.
     """
 
     def side(name: str) -> DataFrame:
-        columns = [F.col(c).alias(f"{c}_{name}") for c in ("root", "size", "shared")]
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("root", "size", "rest")]
         return lists.select("value", F.col("class").alias(name), *columns)
 
-    most = F.least("shared_a", "shared_b")
+    most = F.least("rest_a", "rest_b")
     possible = 100 * most >= SIMILAR * (F.col("size_a") + F.col("size_b") - most)
     pairs = side("a").join(side("b"), "value").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")))
     return pairs.where(possible).select("a", "b").distinct()
 
 
+def _first_pairs(lists: DataFrame) -> DataFrame:
+    """Each class of ``lists`` with its list's ``first`` member, if they are in different components."""
+    pair = F.least("class", "first.class").alias("a"), F.greatest("class", "first.class").alias("b")
+    return lists.where("root <> first.root").select(*pair).distinct()
+
+
 def _components(keys: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the classes that are linked with others."""
     session = keys.sparkSession
     roots = session.createDataFrame([], "node binary, root binary")
-    pairs = _open_lists(keys, roots).where("root <> first.root").select(
-        F.least("class", "first.class").alias("a"), F.greatest("class", "first.class").alias("b")
-    )
-    links = stored(_similar(pairs.distinct(), sets), "near-links")
+    links = stored(_similar(_first_pairs(_open_lists(keys, roots)), sets), "near-links")
     roots = stored(connected(links), "near-roots")
 
     # what is still open meets again by full sets, where sharing half is not enough
     still = _open_lists(keys, roots).select("class").distinct()
-    exact = _list_keys(sets.join(still, "class", "left_semi"), "shingles", SIMILAR / 100)
+    exact = stored(_list_keys(sets.join(still, "class", "left_semi"), "shingles", SIMILAR / 100), "near-keys")
+    for turn in range(ROUNDS):
+        # another member of each list by chance, so a class meets many of a large component
+        lists = exact.withColumn("central", F.xxhash64("class", "value", F.lit(turn)))
+        pairs = _first_pairs(_open_lists(lists, roots))
+        links = stored(links.unionByName(_similar(pairs, sets)), "near-links")
+        roots = stored(connected(links), "near-roots")
     pairs = _open_pairs(_open_lists(exact, roots))
     return stored(connected(stored(links.unionByName(_similar(pairs, sets)), "near-links")), "near-roots")
 
