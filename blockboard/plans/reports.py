@@ -9,6 +9,7 @@ published, read back from the table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from blockboard.sinks import merge
 from blockboard.sinks import tables as sink
 from blockboard.sources import schemas
 from blockboard.sources import tables as src
+from blockboard.sources.inline import inline_values
 
 
 def _publish_day(
@@ -77,19 +79,25 @@ def daily_org_share(
     as_of: datetime | str | None = None,
     lookback: timedelta | str | int = "1 day",
     limit: int = 10,
+    aliases: Mapping[str, str] | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The daily organisation share report, published with its digest.
 
     The ``limit`` organisations with most delivered rows in the trailing
     window, with ``int`` block counts and text shares of all window rows.
-    Publishes like :func:`daily_builder_leaderboard`; returns
+    ``aliases`` maps description texts to organisations in place of the stored
+    alias table.  Publishes like :func:`daily_builder_leaderboard`; returns
     ``(org, blocks, share)`` in rank order.
     """
+    if aliases is None:
+        alias_rows = src.aliases(spark, source)
+    else:
+        alias_rows = inline_values(spark, list(aliases.items()), ["k", "v"])
     deliveries = src.deliveries(spark, source)
     moment = params.resolve_as_of(as_of)
     rows = r.org_share_at(
-        deliveries, src.registry(spark, source), src.aliases(spark, source), moment, lookback, limit
+        deliveries, src.registry(spark, source), alias_rows, moment, lookback, limit
     ).cache()
     digest = r.digests(None, rows, r.moment(deliveries, moment))
     out = output or run_folder(spark, "daily_org_share")
