@@ -7,7 +7,7 @@ sketches of the groups' text measures.  Everything is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Row, functions as F
 
 from blockboard.llm.tables import attach, packed, stored
 
@@ -19,9 +19,14 @@ SYMBOL = "[#*$%&|<>]"
 LEAST_WORDS = 50
 #: Repeated words above this percentage fail.
 MOST_REPEATED = 50
-#: A measure fails above its group's upper quartile plus this many times the
-#: distance from the median to that quartile.
+#: A measure fails above its group's median plus this many times the distance from
+#: the lower quartile to the median.  Junk lies above sound text, so neither
+#: quantile moves far while less than half of a group is junk.
 REACH = 8.0
+#: A limit is at most this many times that of the next wider group: the language for
+#: a source, all rows for a language, and the floor for all rows.  This holds where
+#: most of a group is junk, and leaves room for sources that are unlike others.
+ROOM = 3.0
 #: Parts per 1,000 up to which a measure never fails, however alike a group is.
 FLOORS = {"symbols": 40.0, "dup_lines": 300.0, "repeats": 300.0}
 #: Groups with fewer rows take the merged sketches of their language, and
@@ -93,7 +98,7 @@ def thresholds(counts: DataFrame) -> DataFrame:
     """One row per (lang, source): ``limits``, a struct with one limit per measure.
 
     Each group is sketched once; languages and the whole corpus merge the
-    groups' sketches.
+    groups' sketches, and bound the limits of the groups within them.
     """
     sketches = [F.kll_sketch_agg_double(rate).alias(name) for name, rate in _rates().items()]
     groups = stored(
@@ -102,22 +107,24 @@ def thresholds(counts: DataFrame) -> DataFrame:
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in FLOORS]]
 
-    def limits(name: str) -> Column:
+    def limits(wider: Column) -> Column:
         def limit(measure: str) -> Column:
+            lower = F.kll_sketch_get_quantile_double(measure, F.lit(0.25))
             middle = F.kll_sketch_get_quantile_double(measure, F.lit(0.5))
-            upper = F.kll_sketch_get_quantile_double(measure, F.lit(0.75))
-            return F.greatest(F.lit(FLOORS[measure]), upper + REACH * (upper - middle)).alias(measure)
+            own = F.greatest(F.lit(FLOORS[measure]), middle + REACH * (middle - lower))
+            return F.least(own, ROOM * wider[measure]).alias(measure)
 
-        return F.struct(*[limit(measure) for measure in FLOORS]).alias(name)
+        return F.struct(*[limit(measure) for measure in FLOORS])
 
-    whole = groups.agg(*merged).where("n > 0").select(limits("limits")).first()
-    if whole is None:
-        return groups.select("lang", "source", limits("limits"))
-    overall = F.struct(*[F.lit(whole["limits"][measure]).alias(measure) for measure in FLOORS])
+    def fixed(values: dict[str, float] | Row) -> Column:
+        return F.struct(*[F.lit(values[measure]).alias(measure) for measure in FLOORS])
+
+    whole = groups.agg(*merged).where("n > 0").select(limits(fixed(FLOORS)).alias("limits")).first()
+    overall = fixed(FLOORS if whole is None else whole["limits"])
     langs = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged)
-    chosen = F.when(F.col("n") >= LEAST_ROWS, limits("limits")).otherwise(overall)
+    chosen = F.when(F.col("n") >= LEAST_ROWS, limits(overall)).otherwise(overall)
     langs = langs.select("of_lang", chosen.alias("lang_limits"))
-    own = F.when(F.col("n") >= LEAST_ROWS, limits("limits")).otherwise(F.col("lang_limits"))
+    own = F.when(F.col("n") >= LEAST_ROWS, limits(F.col("lang_limits"))).otherwise(F.col("lang_limits"))
     return groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", own.alias("limits"))
 
 

@@ -124,6 +124,21 @@ def test_rules_reject_outliers_only(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(40))
 
 
+@pytest.mark.parametrize("junk, sound, others", [(20, 30, 0), (100, 150, 0), (150, 100, 250)])
+def test_rules_reject_junk_that_fills_much_of_a_source(spark, junk, sound, others):
+    """The junk is made up: words with marks appended."""
+    rows = [(k, " ".join(f"{word}###" for word in words(k, 80)), "en", "s0") for k in range(junk)]
+    rows += [(k, " ".join(words(k, 80)), "en", "s0" if k < junk + sound else "s1") for k in range(junk, junk + sound + others)]
+    kept = rules.keep_sound(table(spark, rows))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(junk, len(rows)))
+
+
+def test_rules_keep_a_sound_source_with_many_symbols(spark):
+    rows = [(k, " ".join(words(k, 80)), "en", "prose") for k in range(600)]
+    rows += [(k, " ".join([*words(k, 80), *["|"] * (30 + k % 21)]), "en", "tables") for k in range(600, 850)]
+    assert rules.keep_sound(table(spark, rows)).count() == len(rows)
+
+
 def test_mixing_reaches_weights_and_repeats_runs(spark):
     rows = [(k, "word " * 20, "en", "big" if k % 10 else "small") for k in range(4000)] + [(None, None, None, None)]
     docs = table(spark, rows)
