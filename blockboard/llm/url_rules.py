@@ -21,12 +21,9 @@ LISTED = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-#: Labelled pages that rules are mined from at most.
-EXAMPLES = 200_000
-#: Least share of the examples that a combination occurs in, and least part of these that is bad.
-SUPPORT, CONFIDENCE = 0.005, 0.9
-#: Least number of examples with a combination.
-LEAST_PAGES = 20
+#: Least number of bad examples with a combination, however many examples there are,
+#: and least part of all examples with it that is bad.
+LEAST_PAGES, CONFIDENCE = 20, 0.9
 BAD = "label=bad"
 
 
@@ -67,11 +64,12 @@ def mined_rules(examples: DataFrame) -> DataFrame:
     and confidence, and those that contain a shorter one with no less confidence
     are left to it.
     """
-    sample = examples.orderBy(F.xxhash64("url"), "url", "bad").limit(EXAMPLES)
     found = tokens(*host_and_path(F.col("url")))
     marked = F.when(F.col("bad"), F.array_append(found, F.lit(BAD))).otherwise(found)
-    support = min(1.0, max(SUPPORT, LEAST_PAGES / max(sample.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(sample.select(marked.alias("items")))
+    items = stored(examples.select(marked.alias("items")), "url-examples")
+    # the product with the count is rounded up, so half a page less still asks for all of them
+    support = min(1.0, (LEAST_PAGES - 0.5) / max(items.count(), 1))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0] == BAD)
     rules = stored(rules.select(F.sort_array("antecedent").alias("combination"), "confidence"), "url-rules")
     shorter = rules.select(F.col("combination").alias("part"), F.col("confidence").alias("sure"), F.explode("combination").alias("token"))

@@ -92,6 +92,15 @@ def test_listed_and_mined_url_rules(spark):
     ]
 
 
+def test_bad_site_is_found_among_many_examples(spark):
+    """Twenty pages of a made-up site are enough, whatever their share."""
+    site = "case when id < 20 then 'bad.org' else concat('h', id % 500, '.com') end"
+    examples = spark.range(250_000).selectExpr(f"concat('http://', {site}, '/', id) as url", "id < 20 as bad")
+    pages = spark.createDataFrame([(1, "http://bad.org/x"), (2, "http://h3.com/x")], "page_id long, url string")
+    found = url_rules.judge_urls(pages, examples, [("none.example", "/", "allow")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow"}
+
+
 @pytest.fixture(scope="module")
 def two_kinds(spark):
     """Two made-up languages, and junk that repeats itself."""
