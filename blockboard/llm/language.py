@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 #: Languages with most documents that are learned at most.
 LANGUAGES = 500
-#: Sample documents of a language, the longest text taken as one, and the bytes used of them.
+#: Sample documents of a language, the characters taken of each, and the bytes used of them.
 SAMPLES, LONGEST, DICTIONARY = 60, 20_000, 100_000
+#: Characters that each document adds to the dictionary before the first adds more.
+TURN = 2_000
 #: Bytes compressed at once.
 PIECE = 4096
 #: Compression level.  Lower ones miss most of a raw dictionary's short matches.
@@ -28,15 +30,20 @@ MARGIN = 0.02
 
 def learned_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw dictionary text by language, from ``labelled`` with doc_id, text and lang."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, LONGEST))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     langs = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = usable.select("lang", "doc_id").join(F.broadcast(langs.select("lang")), "lang")
     ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLES)
-    sample = usable.select("lang", "doc_id", "text").join(F.broadcast(ids), ["lang", "doc_id"])
+    start = F.substring("text", 1, LONGEST).alias("text")
+    sample = usable.select("lang", "doc_id", start).join(F.broadcast(ids), ["lang", "doc_id"])
     texts: dict[str, bytes] = {}
-    for row in sorted(sample.collect(), key=lambda row: (row["lang"], row["place"], row["text"])):
-        texts[row["lang"]] = (texts.get(row["lang"], b"") + row["text"].encode() + b"\n")[:DICTIONARY]
+    rows = sorted(sample.collect(), key=lambda row: (row["lang"], row["place"], row["text"]))
+    for start in range(0, LONGEST, TURN):
+        for row in rows:
+            piece, before = row["text"][start : start + TURN], texts.get(row["lang"], b"")
+            if piece and len(before) < DICTIONARY:
+                texts[row["lang"]] = (before + piece.encode() + b"\n")[:DICTIONARY]
     return texts
 
 

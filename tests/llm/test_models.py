@@ -122,6 +122,14 @@ def test_language_of_held_out_documents(two_kinds):
     assert {r["lang_pred"] for r in language.identify(odd, learned, ["doc_id"]).collect()} == {"und"}
 
 
+def test_language_of_long_texts_only_is_learned(two_kinds):
+    long = F.when(F.col("lang") == "bb", F.repeat("text", 100)).otherwise(F.col("text"))
+    learned = language.learned_dictionaries(two_kinds.where("doc_id < 300").withColumn("text", long))
+    assert set(learned) == {"aa", "bb"}
+    found = language.identify(two_kinds.where("doc_id >= 300 and lang = 'bb'"), learned, ["lang"])
+    assert found.where("lang <> lang_pred").count() <= 2
+
+
 def test_quality_of_held_out_documents(two_kinds):
     known = two_kinds.where("doc_id < 400")
     scored = quality.quality_scores(two_kinds, known.where("good = 1"), known, ["doc_id", "good"]).where("doc_id >= 400")
