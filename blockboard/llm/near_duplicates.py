@@ -6,9 +6,9 @@ each class takes part once.  Inverted lists of the sketches' values bring classe
 together, the sketch of their union estimates the similarity, and the exact
 Jaccard similarity of the full sets decides.
 
-Texts at the limit of 0.75 share about 53 of 64 retained values, give or take 4.
-So two linked classes have half their values in common, and then they meet in a
-list of one of the values that are rarest in the corpus: only a sketch's
+Texts at the limit of 0.75 share about 53 of 64 retained values if each has words of
+its own, and 48 if one is part of the other, give or take 4.  So two linked classes
+have two fifths of their values in common, and then they meet in a list of one of the values that are rarest in the corpus: only a sketch's
 ``size - half + 1`` rarest values need lists.  A passage that half the corpus quotes
 makes no list for documents with enough text of their own.
 
@@ -34,8 +34,9 @@ from blockboard.llm.tables import packed, stored
 SKETCH = 64
 #: Linked documents have at least this percentage of their union in common.
 SIMILAR = 75
-#: Pairs whose estimate is under this are at least four deviations off the limit.
-ESTIMATE = 0.5
+#: Part of their sketches that linked classes have in common; less is over six
+#: deviations off the limit.
+ESTIMATE = 0.4
 #: Rounds that compare classes with chance members of their lists before all open pairs are.
 ROUNDS = 3
 
@@ -140,7 +141,7 @@ def _components(keys: DataFrame, sets: DataFrame) -> DataFrame:
     links = stored(_similar(_first_pairs(_open_lists(keys, roots)), sets), "near-links")
     roots = stored(connected(links), "near-roots")
 
-    # what is still open meets again by full sets, where sharing half is not enough
+    # what is still open meets again by full sets, where sharing two fifths is not enough
     still = _open_lists(keys, roots).select("class").distinct()
     exact = stored(_list_keys(sets.join(still, "class", "left_semi"), "shingles", SIMILAR / 100), "near-keys")
     for turn in range(ROUNDS):
@@ -161,7 +162,7 @@ def grouped(docs: DataFrame, keep: list[str]) -> DataFrame:
     docs = docs.select(*keep, "text", F.md5("text").alias("text key"))
     rows = stored(signatures(docs, [*keep, "text key"]), "near-signatures")
     worded = rows.where("n_shingles > 0")
-    keys = stored(_list_keys(worded.select("class", "sketch").dropDuplicates(["class"]), "sketch", 0.5), "near-keys")
+    keys = stored(_list_keys(worded.select("class", "sketch").dropDuplicates(["class"]), "sketch", ESTIMATE), "near-keys")
 
     # full sets only for the classes that are in a list, from one text of each
     chosen = worded.join(keys.select("class").distinct(), "class", "left_semi").groupBy("class").agg(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockboard.llm import mixing, near_duplicates, repeats, rules
+from blockboard.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, lang string, source string, class string, row string"
 
@@ -68,6 +69,20 @@ def test_near_duplicates_equal_all_pairs(spark, corpus):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_near_duplicate_whose_sketch_shares_little(spark):
+    """A made-up text's last quarter holds over half of its smallest hashes, and a copy lacks it."""
+    start, draw = words(7, 604), random.Random(7)
+    whole = list(start)
+    while len(whole) < 804:
+        ends = [whole[-4:] + ["".join(draw.choices("abcdefgh", k=6))] for _ in range(4)]
+        whole.append(min(ends, key=lambda end: shingle_set(" ".join(end).encode())[0])[-1])
+    texts = [" ".join(start), " ".join(whole)]
+    sketches = [set(shingle_set(text.encode())[: near_duplicates.SKETCH]) for text in texts]
+    assert 26 <= len(sketches[0] & sketches[1]) < 32
+    found = near_duplicates.near_duplicates(table(spark, [(k, text, "en", "a") for k, text in enumerate(texts)]))
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 def test_keep_one_leaves_one_row_of_each_group(spark, corpus):
     docs = table(spark, corpus)
     groups = {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
