@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from blockboard.llm.tables import stored
+from blockboard.llm.tables import Scratch
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -27,17 +27,17 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def connected(edges: DataFrame) -> DataFrame:
+def connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for nodes with edges.
 
     ``edges`` has the columns a and b of one orderable type.  Loops and repeated
     edges change nothing.  Alternates two steps that hang neighbours on smaller
     nodes until every component is a star; each result is written, so lineage
-    stays short.
+    stays short.  The answer reads the table "component-edges" of ``scratch``.
     """
     before, now = None, edges.where("a <> b")
     while True:
-        now = stored(_to_smallest(_to_smallest(now, True), False), "component-edges")
+        now = scratch.store(_to_smallest(_to_smallest(now, True), False), "component-edges")
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from blockboard.llm.components import connected
 from blockboard.llm.shingles import mapped
-from blockboard.llm.tables import packed, stored
+from blockboard.llm.tables import Scratch, packed, stored
 
 #: Hashes in a sketch.
 SKETCH = 64
@@ -77,7 +77,7 @@ def _list_keys(classes: DataFrame, values: str, common: float) -> DataFrame:
     return listed.select("class", "size", "central", (F.col("shared") - F.col("place")).alias("rest"), F.col("v.value").alias("value"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
 
     def both(of: DataFrame, column: str) -> DataFrame:
@@ -91,13 +91,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     union = F.slice(F.sort_array(F.array_union("set_a", "set_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("set_a", "set_b"), union))
     sized = (100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b")) & (common >= ESTIMATE * F.size(union))
-    likely = stored(sketched.where(sized).select("a", "b"), "near-pairs")
+    likely = scratch.store(sketched.where(sized).select("a", "b"), "near-pairs")
     common = F.size(F.array_intersect("set_a", "set_b"))
     exact = 100 * common >= SIMILAR * (F.col("n_a") + F.col("n_b") - common)
     return both(likely, "shingles").where(exact).select("a", "b")
 
 
-def _open_lists(keys: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_lists(keys: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The lists whose classes are in several components: value, class, root and ``first``, the most central."""
     placed = keys.join(roots, F.col("class") == F.col("node"), "left").select(
         *keys.columns, F.coalesce("root", "class").alias("root")
@@ -107,7 +107,7 @@ def _open_lists(keys: DataFrame, roots: DataFrame) -> DataFrame:
         F.max_by(F.struct("class", "root"), F.struct("central", "class")).alias("first"),
     )
     several = several.where("low <> high").select("value", "first")
-    return stored(placed.join(several, "value"), "near-lists")
+    return scratch.store(placed.drop("central").join(several, "value"), "near-lists")
 
 
 def _open_pairs(lists: DataFrame) -> DataFrame:
@@ -134,24 +134,27 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
     return lists.where("root <> first.root").select(*pair).distinct()
 
 
-def _components(keys: DataFrame, sets: DataFrame) -> DataFrame:
+def _components(keys: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of the classes that are linked with others."""
-    session = keys.sparkSession
-    roots = session.createDataFrame([], "node binary, root binary")
-    links = stored(_similar(_first_pairs(_open_lists(keys, roots)), sets), "near-links")
-    roots = stored(connected(links), "near-roots")
+    roots = keys.sparkSession.createDataFrame([], "node binary, root binary")
+    pairs = _first_pairs(_open_lists(keys, roots, scratch))
+    links = scratch.store(_similar(pairs, sets, scratch), "near-links")
+    roots = scratch.store(connected(links, scratch), "near-roots")
 
     # what is still open meets again by full sets, where sharing two fifths is not enough
-    still = _open_lists(keys, roots).select("class").distinct()
-    exact = stored(_list_keys(sets.join(still, "class", "left_semi"), "shingles", SIMILAR / 100), "near-keys")
+    still = _open_lists(keys, roots, scratch).select("class").distinct()
+    scratch.remove("near-keys")
+    exact = _list_keys(sets.join(still, "class", "left_semi"), "shingles", SIMILAR / 100)
+    exact = scratch.store(exact, "near-exact-keys")
     for turn in range(ROUNDS):
         # another member of each list by chance, so a class meets many of a large component
         lists = exact.withColumn("central", F.xxhash64("class", "value", F.lit(turn)))
-        pairs = _first_pairs(_open_lists(lists, roots))
-        links = stored(links.unionByName(_similar(pairs, sets)), "near-links")
-        roots = stored(connected(links), "near-roots")
-    pairs = _open_pairs(_open_lists(exact, roots))
-    return stored(connected(stored(links.unionByName(_similar(pairs, sets)), "near-links")), "near-roots")
+        pairs = _first_pairs(_open_lists(lists, roots, scratch))
+        links = scratch.store(links.unionByName(_similar(pairs, sets, scratch)), "near-links")
+        roots = scratch.store(connected(links, scratch), "near-roots")
+    pairs = _open_pairs(_open_lists(exact, roots, scratch))
+    links = scratch.store(links.unionByName(_similar(pairs, sets, scratch)), "near-links")
+    return scratch.store(connected(links, scratch), "near-roots")
 
 
 def grouped(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -159,10 +162,12 @@ def grouped(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     ``group`` is NULL for texts without words.  ``keep`` must hold doc_id.
     """
+    scratch = Scratch()
     docs = docs.select(*keep, "text", F.md5("text").alias("text key"))
     rows = stored(signatures(docs, [*keep, "text key"]), "near-signatures")
     worded = rows.where("n_shingles > 0")
-    keys = stored(_list_keys(worded.select("class", "sketch").dropDuplicates(["class"]), "sketch", ESTIMATE), "near-keys")
+    keys = _list_keys(worded.select("class", "sketch").dropDuplicates(["class"]), "sketch", ESTIMATE)
+    keys = scratch.store(keys, "near-keys")
 
     # full sets only for the classes that are in a list, from one text of each
     chosen = worded.join(keys.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
@@ -178,8 +183,9 @@ def grouped(docs: DataFrame, keep: list[str]) -> DataFrame:
         mapped(lambda s: (len(s), s[:SKETCH], s), fields),
         "class binary, n_shingles long, sketch array<long>, shingles array<long>",
     )
-    sets = stored(sets.dropDuplicates(["class"]), "near-sets")
-    roots = _components(keys, sets)
+    sets = scratch.store(sets.dropDuplicates(["class"]), "near-sets")
+    roots = _components(keys, sets, scratch)
+    scratch.remove("near-sets", "near-exact-keys", "near-lists", "near-pairs", "near-links", "component-edges")
     return rows.join(roots, F.col("class") == F.col("node"), "left").select(
         *keep, "n_shingles", F.coalesce("root", "class").alias("group")
     )

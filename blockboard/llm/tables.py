@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from blockboard.session import run_folder
 
@@ -10,6 +10,20 @@ from blockboard.session import run_folder
 BROADCAST_ROWS = 20_000
 #: Beyond it, the rows of each key are dealt over this many parts.
 PARTS = 64
+#: Spark's setting to remove shuffle files when a query ends, not when memory is next tidied.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, name: str) -> str:
+    """Write ``df`` to a new shared folder and drop the shuffle files that this took."""
+    conf, path = df.sparkSession.conf, run_folder(df.sparkSession, name)
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
+    return path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,9 +32,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs the tasks it ran, not the
     steps before.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_written(df, name))
+
+
+class Scratch:
+    """The intermediate tables of one job, each removed as soon as nothing reads it.
+
+    A loop that stores its state under one name holds two generations at most.
+    """
+
+    def __init__(self) -> None:
+        self._tables: dict[str, tuple[SparkSession, str]] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``; then remove the table that had this name before."""
+        session, path = df.sparkSession, _written(df, name)
+        self.remove(name)
+        self._tables[name] = session, path
+        return session.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove the tables of these names, so far as this object wrote them."""
+        for session, path in [self._tables.pop(name) for name in names if name in self._tables]:
+            folder = session._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def packed(df: DataFrame) -> Column:
