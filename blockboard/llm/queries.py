@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blockboard.llm import bpe, language, mixing, near_duplicates, quality, repeats, rules, url_rules, vector_search
+from blockboard.llm import (
+    bpe,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    rules,
+    simhash,
+    url_rules,
+    vector_search,
+)
 
 #: Documents whose hashed id leaves this remainder are held out of all learning.
 HELD_OUT, PARTS = 2, 4
@@ -36,6 +47,11 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, source, "documents"))
 
 
+def similar_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the component that close ones form."""
+    return simhash.similar_fingerprints(_table(spark, source, "documents"))
+
+
 def _with_held_out(docs: DataFrame) -> DataFrame:
     part = F.crc32(F.col("doc_id").cast("string")) % PARTS
     return docs.withColumn("held_out", F.coalesce(part == HELD_OUT, F.lit(False)))
