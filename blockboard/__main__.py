@@ -20,13 +20,14 @@ from blockboard.plans import (
     breakdowns,
     monitoring,
     registry,
+    repairs,
     reports,
     storage,
     streams,
     trends,
 )
 
-MODULES = (reports, breakdowns, registry, monitoring, trends, approximate, storage, streams)
+MODULES = (reports, repairs, breakdowns, registry, monitoring, trends, approximate, storage, streams)
 
 
 def jobs() -> dict:

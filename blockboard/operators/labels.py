@@ -13,6 +13,8 @@ if they ever outgrow it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +23,31 @@ from blockboard.functions.text import org_label
 KEY = "builder_pubkey"
 
 
-def alias_lookup(registry: DataFrame, aliases: DataFrame, key: str = KEY) -> DataFrame:
-    """``(key, description, v)`` for every stored registry row, repeats kept.
+def alias_lookup(registry: DataFrame, aliases: DataFrame, key: str = KEY, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, key, description, v)`` for every stored registry row, repeats kept.
 
     ``v`` is the organisation whose alias text equals the description exactly
     (case, spaces and code points count), else NULL.
     """
     a = aliases.select(F.col("k").alias("_k"), F.col("v"))
     return registry.join(a, F.col("description") == F.col("_k"), "left").select(
-        key, "description", "v"
+        *by, key, "description", "v"
     )
 
 
-def resolve_labels(registry: DataFrame, aliases: DataFrame, key: str = KEY) -> DataFrame:
-    """``(key, description, org)``, one row per distinct (key, description).
+def resolve_labels(registry: DataFrame, aliases: DataFrame, key: str = KEY, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, key, description, org)``, one row per distinct (key, description).
 
     Exact repeats of a registry row collapse; a key stored with two different
     descriptions keeps both rows, even when both map to one organisation, so
     it counts twice in a roll-up.  (The alias table maps each text once, so
     distinct ``(key, alias, description)`` equals distinct ``(key,
-    description)``.)  ``org`` is never NULL.
+    description)``.)  ``org`` is never NULL.  ``by`` names columns that tell
+    several registries apart, such as dated snapshots.
     """
-    looked = alias_lookup(registry, aliases, key).distinct()
+    looked = alias_lookup(registry, aliases, key, by).distinct()
     return looked.select(
-        key, "description", org_label(F.col("v"), F.col("description"), F.col(key)).alias("org")
+        *by, key, "description", org_label(F.col("v"), F.col("description"), F.col(key)).alias("org")
     )
 
 

@@ -2,6 +2,8 @@
 
 * :func:`deliveries_ingest` -- read raw deliveries with the declared schema,
   drop repeated records, quarantine invalid rows, write the clean table.
+* :func:`quarantine_readmit` -- move quarantined rows whose key can be repaired
+  to the clean table.
 * :func:`deliveries_day_partitioned_write` -- rewrite deliveries partitioned
   by calendar day, so daily reports prune to the days they read.
 * :func:`registry_snapshot_load` -- keep a dated snapshot of the registry as
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockboard.functions import time as t
-from blockboard.functions.text import is_canonical_key
+from blockboard.functions.text import is_canonical_key, repaired_key
 from blockboard.plans import params
 from blockboard.session import run_folder
+from blockboard.sinks import merge
 from blockboard.sinks import tables as sink
 from blockboard.sinks.tables import replace_partitions
 from blockboard.sources import schemas
@@ -75,6 +78,38 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return _ingested(spark, output, "quarantine")
 
 
+def _replace_quarantine(rows: DataFrame, output: str) -> None:
+    """Make ``rows`` the whole quarantine of an ingested table, also if there are none."""
+    rows.write.mode("overwrite").parquet(f"{output}/kind=quarantine")
+
+
+def quarantine_readmit(spark: SparkSession, output: str) -> DataFrame:
+    """Move quarantined deliveries whose key is only spelled differently to the clean table.
+
+    ``output`` is a table written by :func:`deliveries_ingest`.  Rows with the reason
+    ``bad_builder_pubkey`` move if trimming and lower-casing makes their key canonical.
+    They get that key and keep their reason, which tells them from rows that were clean
+    from the start.  Returns the clean table: ``(id, inserted_at, builder_pubkey,
+    block_hash, value, readmitted)``.
+
+    The rows are first added to the clean table and then taken out of quarantine.  A run
+    that ended in between is completed by the next one, which adds no id that is there.
+    """
+    kept = T.StructType([*schemas.PAYLOAD_DELIVERIES.fields, T.StructField("reason", T.StringType())])
+    merge.finish_pending(spark, output, kept, _replace_quarantine)
+    quarantine, key = read_quarantine(spark, output), repaired_key(F.col(KEY))
+    repairable = F.coalesce((F.col("reason") == "bad_builder_pubkey") & key.isNotNull(), F.lit(False))
+    repaired = quarantine.where(repairable).withColumn(KEY, key)
+    if not repaired.isEmpty():
+        # the repaired ids are the small side, so the clean table is only scanned for them
+        present = _ingested(spark, output, "clean").join(repaired.select("id"), "id", "left_semi").select("id")
+        fresh = repaired.join(present, "id", "left_anti").select(*kept.fieldNames())
+        fresh.write.mode("append").parquet(f"{output}/kind=clean")
+        merge.replace_rows(quarantine.where(~repairable), output, _replace_quarantine)
+    clean = _ingested(spark, output, "clean")
+    return clean.select("id", "inserted_at", KEY, "block_hash", "value", F.col("reason").isNotNull().alias("readmitted"))
+
+
 def write_by_day(deliveries: DataFrame, path: str) -> None:
     """Write deliveries partitioned by ``day`` = date of ``inserted_at``.
 

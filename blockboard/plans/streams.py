@@ -257,10 +257,19 @@ def stream_late_rows_dropped(
         batch = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(folder)
     else:
         batch = src.deliveries(spark, source)
+    return dropped_rows(batch, c.daily_counts(batch, at=at), streamed, delay)
+
+
+def dropped_rows(deliveries: DataFrame, counts: DataFrame, streamed: DataFrame, delay: Delay) -> DataFrame:
+    """``(as_of, streamed, recounted, dropped)`` for every day that the stream has closed.
+
+    ``counts`` are the daily counts of all ``deliveries``, and ``streamed`` those that
+    the stream emitted for the same rows.
+    """
     per_day = streamed.groupBy("as_of").agg(F.sum("n").alias("streamed"))
-    recount = c.day_totals(c.daily_counts(batch, at=at)).withColumnRenamed("total", "recounted")
+    recount = c.day_totals(counts).withColumnRenamed("total", "recounted")
     # the final watermark has closed every day before it, also days that lost all rows
-    newest = batch.agg(F.max("inserted_at")).first()[0]
+    newest = deliveries.agg(F.max("inserted_at")).first()[0]
     if newest is None:
         closed = recount.where(F.lit(False))
     else:

@@ -17,6 +17,7 @@ from blockboard.functions import time as t
 from blockboard.operators import counts as c
 from blockboard.operators import labels, ranking
 from blockboard.plans import params
+from blockboard.plans.storage import SNAPSHOT
 from blockboard.sources import tables as src
 
 KEY = "builder_pubkey"
@@ -84,6 +85,34 @@ def org_daily_share_series(
     )
 
 
+def org_share_as_registered(spark: SparkSession, source: str, *, snapshots: str) -> DataFrame:
+    """Every organisation's share of each day, labelled with the registry as it stood then.
+
+    ``snapshots`` is a table of dated registry snapshots
+    (:func:`blockboard.plans.storage.registry_snapshot_load`).  A day uses the latest one
+    dated its tick's date or earlier, so a builder that is registered or relabelled later
+    keeps its old label on old days.  ``(as_of, snapshot_date, org, blocks, total,
+    share_pct)`` for all days holding rows; keys that the snapshot lacks, and all keys of
+    days before the first one, fall under org NULL.
+    """
+    registries = spark.read.schema(SNAPSHOT).parquet(snapshots)
+    # one date per snapshot; as a literal it needs no range join
+    dates = sorted(row[0] for row in registries.select("snapshot_date").distinct().collect())
+    known = F.array(*[t.date_lit(day) for day in dates]).cast("array<date>")
+    latest = F.array_max(F.filter(known, lambda day: day <= F.to_date("as_of")))
+    counts = c.daily_counts(src.deliveries(spark, source)).withColumn("snapshot_date", latest)
+    dated = labels.resolve_labels(registries, src.aliases(spark, source), by=["snapshot_date"])
+    per_org = (
+        counts.withColumn("blocks", c.blocks())
+        .join(dated.select("snapshot_date", KEY, "org"), ["snapshot_date", KEY], "left")
+        .groupBy("as_of", "snapshot_date", "org")
+        .agg(F.sum("blocks").alias("blocks"))
+    )
+    return per_org.join(c.day_totals(counts), "as_of").select(
+        "as_of", "snapshot_date", "org", "blocks", "total", (F.col("blocks") * 100.0 / F.col("total")).alias("share_pct")
+    )
+
+
 def org_share_day_over_day(
     spark: SparkSession, source: str, *, start: Day, end: Day
 ) -> DataFrame:

@@ -15,6 +15,7 @@ Two merges keep stored data current from new batches:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,27 +56,34 @@ def append_new_ids(spark: SparkSession, target_path: str, batch: DataFrame, key:
     fresh.write.mode("append").parquet(target_path)
 
 
-def _replace_days(merged: DataFrame, path: str) -> None:
-    """Replace the day partitions that ``merged`` holds, in a way that a crash can't undo.
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Replace the ``day`` partitions that ``rows`` holds."""
+    replace_partitions(rows, path, ["day"])
 
-    Spark removes an old partition before it moves the new one in.  So the merged
-    rows first go to a folder beside the table; once they are complete there, they
-    are marked ready, and :func:`finish_pending` copies them over.
+
+def replace_rows(rows: DataFrame, path: str, put: Callable[[DataFrame, str], None] = replace_days) -> None:
+    """Replace stored rows by ``rows`` made from them, in a way that a crash can't undo.
+
+    Spark removes old files before it moves new ones in.  So the new rows first go to
+    a folder beside the table; once they are complete there, they are marked ready, and
+    :func:`finish_pending` hands them to ``put``, which writes them to the table.
     """
-    merged.write.mode("overwrite").parquet(f"{path}.pending/rows")
-    _mark(merged.sparkSession, path, True)
-    finish_pending(merged.sparkSession, path, merged.schema)
+    rows.write.mode("overwrite").parquet(f"{path}.pending/rows")
+    _mark(rows.sparkSession, path, True)
+    finish_pending(rows.sparkSession, path, rows.schema, put)
 
 
 def _mark(spark: SparkSession, path: str, ready: bool) -> None:
     spark.createDataFrame([(ready,)], "ready boolean").write.mode("overwrite").parquet(f"{path}.pending/ready")
 
 
-def finish_pending(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Copy over the merged days that an earlier run left ready, if any."""
+def finish_pending(
+    spark: SparkSession, path: str, schema: T.StructType, put: Callable[[DataFrame, str], None] = replace_days
+) -> None:
+    """Put in place the rows that an earlier run of :func:`replace_rows` left ready, if any."""
     marks = read_if_present(spark, f"{path}.pending/ready", T.StructType.fromDDL("ready boolean"))
     if marks is not None and not marks.where("ready").isEmpty():
-        replace_partitions(spark.read.schema(schema).parquet(f"{path}.pending/rows"), path, ["day"])
+        put(spark.read.schema(schema).parquet(f"{path}.pending/rows"), path)
         _mark(spark, path, False)
 
 
@@ -114,7 +122,7 @@ def merge_daily_counts(
             .agg(F.array_sort(F.collect_set("b")).alias("batches"))
         )
         merged = sums.join(day_batches, "day").select("as_of", KEY, "n", "batches", "day")
-    _replace_days(merged, table_path)
+    replace_rows(merged, table_path)
 
 
 def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -153,7 +161,7 @@ def upsert_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
         merged = kept.select(*CURRENT_COUNTS.fieldNames()).unionByName(
             updates.select(*CURRENT_COUNTS.fieldNames())
         )
-    _replace_days(merged, path)
+    replace_rows(merged, path)
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
