@@ -5,7 +5,9 @@
 * heavy hitters -- Spark's ``approx_top_k`` frequent-items sketch, a fixed
   number of tracked items per partition, merged across partitions;
 * quantiles of daily per-key counts -- Greenwald-Khanna summaries
-  (``percentile_approx``) of bounded size.
+  (``percentile_approx``) of bounded size;
+* distinct keys over any range of days -- HyperLogLog sketches stored per day
+  and merged on reading.
 
 Each sketch is built per partition and merged, so no raw rows are shuffled.
 """
@@ -13,15 +15,19 @@ Each sketch is built per partition and merged, so no raw rows are shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockboard.operators import counts as c
 from blockboard.operators.window import trailing_window, with_day_ticks, range_rows
 from blockboard.functions import time as t
 from blockboard.plans import params
+from blockboard.session import run_folder
+from blockboard.sinks import tables as sink
 from blockboard.sources import tables as src
 
 KEY = "builder_pubkey"
@@ -106,3 +112,51 @@ def approx_daily_count_quantiles(
         F.col("q")[0].cast("bigint").alias("p50"),
         F.col("q")[1].cast("bigint").alias("p90"),
     )
+
+
+SUMMARIES = T.StructType.fromDDL("as_of timestamp_ntz, builders binary, proposers binary, day date")
+
+
+def store_day_summaries(deliveries: DataFrame, path: str) -> None:
+    """Add a sketch of its builders and proposers for each day that ``path`` lacks.
+
+    Stored days are left unchanged.  To renew one after late deliveries, remove its
+    partition first.
+    """
+    days = with_day_ticks(deliveries.select("inserted_at", "builder_pubkey", "proposer_pubkey"))
+    days = days.withColumn("day", F.to_date("as_of"))
+    stored = sink.read_if_present(deliveries.sparkSession, path, SUMMARIES)
+    if stored is not None:
+        days = days.join(stored.select("day"), "day", "left_anti")
+    sketches = days.groupBy("as_of", "day").agg(
+        F.hll_sketch_agg("builder_pubkey").alias("builders"), F.hll_sketch_agg("proposer_pubkey").alias("proposers")
+    )
+    sink.replace_partitions(sketches, path, ["day"])
+
+
+def distinct_in_ranges(summaries: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """``(span_days, as_of, builders, proposers)`` for the ranges that end on each stored day.
+
+    Each summary is merged into the ranges that it belongs to; deliveries are not read.
+    """
+    span = F.explode(F.array(*[F.lit(days) for days in spans])).alias("span_days")
+    each = summaries.select("*", span).withColumn("later", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
+    each = each.withColumn("as_of", F.col("as_of") + F.make_dt_interval(F.col("later")))
+    each = each.join(summaries.select("as_of"), "as_of", "left_semi")
+    numbers = [F.hll_sketch_estimate(F.hll_union_agg(name)).cast("double").alias(name) for name in ("builders", "proposers")]
+    return each.groupBy("span_days", "as_of").agg(*numbers)
+
+
+def distinct_builders_any_range(
+    spark: SparkSession, source: str, *, spans: tuple[int, ...] = (7, 30), output: str | None = None
+) -> DataFrame:
+    """Approximate numbers of distinct builders and proposers over ranges of days.
+
+    Days that ``output`` lacks are summarised there, and the answers are merged from the
+    stored summaries (HyperLogLog sketches, about 2 % off).  One row per span and day
+    holding rows, for the range that ends on it; a key active on several days counts
+    once, and NULL keys not at all.
+    """
+    out = output or run_folder(spark, "day_summaries")
+    store_day_summaries(src.deliveries(spark, source), out)
+    return distinct_in_ranges(sink.read_partitioned(spark, out, SUMMARIES), spans)

@@ -281,3 +281,73 @@ def dropped_rows(deliveries: DataFrame, counts: DataFrame, streamed: DataFrame,
         F.col("recounted").cast("bigint").alias("recounted"),
         (F.col("recounted") - counted).cast("bigint").alias("dropped"),
     )
+
+
+def stream_payment_match(
+    spark: SparkSession,
+    source: str,
+    *,
+    within: Delay = "1 day",
+    delay: Delay = "2 days",
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each delivered block with its payment measurements, matched as both arrive.
+
+    A measurement matches the delivery of its block hash that it follows by ``within`` at
+    most.  ``(id, block_hash, inserted_at, measured_at, value, proposer_payment_wei,
+    gap_wei)``, one row per distinct id, measurement time and payment, appended once.
+    Either side waits for the other; rows that are more than ``delay`` behind the newest
+    of both streams can match no more and leave the state.
+    """
+    out = output or run_folder(spark, "stream_payment_match")
+    late = t.spark_duration(t.parse_duration(delay))
+    deliveries = _stream(spark, source, None, None, max_files_per_trigger).select(
+        "id", "block_hash", "inserted_at", "value", t.ntz_to_instant(F.col("inserted_at")).alias("_delivered")
+    )
+    reader = spark.readStream.schema(schemas.BLOCK_PROFITABILITY).option("pathGlobFilter", f"{src.PROFITABILITY}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    measured = reader.parquet(source).select(
+        F.col("block_hash").alias("_hash"), "measured_at", "proposer_payment_wei", t.ntz_to_instant(F.col("measured_at")).alias("_measured")
+    )
+    near = F.col("_measured").between(F.col("_delivered"), F.col("_delivered") + F.lit(t.parse_duration(within)))
+    matches = deliveries.withWatermark("_delivered", late).join(
+        measured.withWatermark("_measured", late), (F.col("block_hash") == F.col("_hash")) & near
+    )
+    # one event time is left, by which the state of seen matches is dropped as well
+    once = matches.drop("_delivered", "_hash").dropDuplicates(["id", "_measured", "proposer_payment_wei"])
+    gap = (F.col("proposer_payment_wei") - F.col("value")).cast("decimal(38,0)").alias("gap_wei")
+    rows = once.select("id", "block_hash", "inserted_at", "measured_at", "value", "proposer_payment_wei", gap)
+    daily.run_available(rows, f"{out}/_checkpoint", path=f"{out}/matches")
+    return spark.read.schema(rows.schema).parquet(f"{out}/matches")
+
+
+def stream_builder_sessions(
+    spark: SparkSession,
+    source: str,
+    *,
+    pause: Delay = "6 hours",
+    delay: Delay = daily.DEFAULT_DELAY,
+    output: str | None = None,
+    folder: str | None = None,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each builder's unbroken runs of deliveries, appended once it has been silent for ``pause``.
+
+    ``(builder_pubkey, first_at, last_at, blocks)``.  In a run each row comes less than
+    ``pause`` after the one before; repeated rows count each time, and rows without key
+    or ``inserted_at`` not at all.  Rows that come after their run was emitted are dropped.
+    """
+    out = output or run_folder(spark, "stream_sessions")
+    stream = _stream(spark, source, folder, glob, max_files_per_trigger)
+    rows = stream.where(F.col(KEY).isNotNull() & F.col("inserted_at").isNotNull())
+    rows = rows.select(KEY, "inserted_at", t.ntz_to_instant(F.col("inserted_at")).alias("_event"))
+    session = F.session_window("_event", t.spark_duration(t.parse_duration(pause)))
+    runs = rows.withWatermark("_event", t.spark_duration(t.parse_duration(delay))).groupBy(session, KEY).agg(
+        F.min("inserted_at").alias("first_at"), F.max("inserted_at").alias("last_at"), F.count(F.lit(1)).alias("blocks")
+    )
+    runs = runs.select(KEY, "first_at", "last_at", "blocks")
+    daily.run_available(runs, f"{out}/_checkpoint", path=f"{out}/runs")
+    return spark.read.schema(runs.schema).parquet(f"{out}/runs")

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockboard.functions import time as t
+from blockboard.functions.numbers import percent_tenths
 from blockboard.operators import counts as c
 from blockboard.operators import labels, ranking
 from blockboard.plans import params
+from blockboard.plans.registry import registry_latest_by_key
 from blockboard.plans.storage import SNAPSHOT
 from blockboard.sources import tables as src
 
@@ -235,3 +237,96 @@ def consecutive_days_above_threshold(
         .where("_best = 1")
         .select(KEY, "run_days", "first_as_of", "last_as_of")
     )
+
+
+#: Slots of twelve seconds in a day.
+SLOTS_PER_DAY = 7200
+
+
+def builder_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many builders that first delivered on a slot day deliver again on each later one.
+
+    ``(cohort_day, days_later, builders, active, active_pct)``: ``builders`` is the size
+    of the cohort, the keys whose first active day is ``cohort_day``.  Each key's set of
+    active days is merged within tasks before the only shuffle of deliveries, and a set
+    holds a number per day at most.
+    """
+    day = F.floor(F.col("slot") / SLOTS_PER_DAY)
+    keyed = src.deliveries(spark, source).where(F.col(KEY).isNotNull())
+    days = keyed.groupBy(KEY).agg(F.collect_set(day).alias("days"))
+    later = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    active = later.groupBy("cohort_day", (F.col("day") - F.col("cohort_day")).alias("days_later")).agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    # all of a cohort are active on its first day
+    size = F.max(F.when(F.col("days_later") == 0, F.col("active"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("builders", size).select(
+        "cohort_day", "days_later", "builders", "active", (F.col("active") * 100.0 / F.col("builders")).alias("active_pct")
+    )
+
+
+#: The cumulative-sum score that a steady series exceeds in one case of twenty.
+SHIFTED_ABOVE = 1.36
+
+
+def share_change_points(spark: SparkSession, source: str, *, start: Day, end: Day) -> DataFrame:
+    """The day on which each organisation's share of blocks shifted most, and whether lastingly.
+
+    ``(org, score, shifted, change_as_of, before_pct, after_pct)``.  The shares are the
+    tenths of a percent that the reports print, 0 on days without the organisation.
+    Their running sum is compared with that of an even series; where it is furthest
+    away, the share changed.  ``score`` is this distance by standard deviation and root
+    of the number of days.  A share that never changes has score 0 and no such day.
+    """
+    _, first, last, counts = _range(spark, source, start, end)
+    n = (last - first).days + 1
+    tenths = percent_tenths(F.col("blocks"), F.col("total")).cast("bigint")
+    number = F.datediff("as_of", t.date_lit(first)) + 1
+    shares = _org_day(spark, source, counts).groupBy("org").agg(
+        F.map_from_entries(F.collect_list(F.struct(number, tenths))).alias("shares")
+    )
+    series = shares.select("org", "shares", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("i")).select(
+        "org", "i", F.coalesce(F.try_element_at("shares", "i"), F.lit(0)).alias("s")
+    )
+    org = Window.partitionBy("org")
+    series = series.select(
+        "org", "i", F.sum("s").over(org.orderBy("i")).alias("sum"), F.sum("s").over(org).alias("all"),
+        F.sum(F.col("s") * F.col("s")).over(org).alias("squares"),
+    )
+    # whole numbers, n times the distance, so that ties are exact
+    away = F.abs(n * F.col("sum") - F.col("i") * F.col("all"))
+    top = series.where((F.col("i") < n) | (F.lit(n) == 1)).groupBy("org").agg(
+        F.max(F.struct(away.alias("away"), (-F.col("i")).alias("less"), "sum", "all", "squares")).alias("top")
+    ).select("org", "top.*", (-F.col("top.less")).alias("k"))
+    spread = n * F.col("squares") - F.col("all") * F.col("all")
+    score = F.when(spread > 0, F.col("away") / F.sqrt(spread.cast("double") * n)).otherwise(0.0)
+    tick = t.ts_lit(t.tick_of(first)) + F.make_dt_interval(F.col("k"))
+    return top.select(
+        "org", score.alias("score"), (score > SHIFTED_ABOVE).alias("shifted"), F.when(spread > 0, tick).alias("change_as_of"),
+        F.when(spread > 0, F.col("sum") / F.col("k") / 10).alias("before_pct"),
+        F.when(spread > 0, (F.col("all") - F.col("sum")) / (n - F.col("k")) / 10).alias("after_pct"),
+    )
+
+
+def org_subtotals(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered blocks and their value by day, organisation and builder, with all subtotals.
+
+    ``(level, day, org, builder_pubkey, blocks, value_wei)``.  ``level`` is total, day,
+    org, day_org or day_org_builder; columns that a level does not group by are NULL.
+    A key has the label of its latest registry row, so every level adds up to the total.
+    Repeated ids count once, and rows without ``inserted_at`` are left out.  Deliveries
+    are summed per day and key first; the levels are made from these sums.
+    """
+    rows = src.deliveries(spark, source).where(F.col("inserted_at").isNotNull())
+    rows = rows.select("id", F.to_date("inserted_at").alias("day"), KEY, "value").dropDuplicates(["id"])
+    sums = rows.groupBy("day", KEY).agg(F.count(F.lit(1)).alias("blocks"), F.sum("value").alias("value_wei"))
+    latest = labels.resolve_labels(registry_latest_by_key(spark, source), src.aliases(spark, source))
+    labelled = sums.join(latest.select(KEY, "org"), KEY, "left")
+    levels = {"total": [], "day": ["day"], "org": ["org"], "day_org": ["day", "org"], "day_org_builder": ["day", "org", KEY]}
+    grouped = labelled.groupingSets(list(levels.values()), "day", "org", KEY).agg(
+        F.grouping_id().alias("left_out"), F.sum("blocks").alias("blocks"), F.sum("value_wei").cast("decimal(38,0)").alias("value_wei")
+    )
+    # a bit for each column that the level leaves out, the last column's lowest
+    names = {sum(bit for bit, name in ((4, "day"), (2, "org"), (1, KEY)) if name not in by): level for level, by in levels.items()}
+    level = F.coalesce(*[F.when(F.col("left_out") == bits, F.lit(name)) for bits, name in names.items()])
+    return grouped.select(level.alias("level"), "day", "org", KEY, "blocks", "value_wei")
