@@ -114,7 +114,14 @@ def approx_daily_count_quantiles(
     )
 
 
-SUMMARIES = T.StructType.fromDDL("as_of timestamp_ntz, builders binary, proposers binary, day date")
+SUMMARIES = T.StructType(
+    [
+        T.StructField("as_of", T.TimestampNTZType()),
+        T.StructField("builders", T.BinaryType()),
+        T.StructField("proposers", T.BinaryType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
 
 def store_day_summaries(deliveries: DataFrame, path: str) -> None:
