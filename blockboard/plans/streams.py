@@ -344,7 +344,8 @@ def stream_builder_sessions(
     stream = _stream(spark, source, folder, glob, max_files_per_trigger)
     rows = stream.where(F.col(KEY).isNotNull() & F.col("inserted_at").isNotNull())
     rows = rows.select(KEY, "inserted_at", t.ntz_to_instant(F.col("inserted_at")).alias("_event"))
-    session = F.session_window("_event", t.spark_duration(t.parse_duration(pause)))
+    # a window takes in a row at its very end, so it ends before the pause does
+    session = F.session_window("_event", t.spark_duration(t.parse_duration(pause) - timedelta(microseconds=1)))
     runs = rows.withWatermark("_event", t.spark_duration(t.parse_duration(delay))).groupBy(session, KEY).agg(
         F.min("inserted_at").alias("first_at"), F.max("inserted_at").alias("last_at"), F.count(F.lit(1)).alias("blocks")
     )
