@@ -220,7 +220,7 @@ def stream_deliveries_ingest(
             batch.unpersist()
 
     daily.run_available(stream, f"{out}/_checkpoint", batch=on_batch)
-    return spark.read.schema(schemas.PAYLOAD_DELIVERIES).parquet(path)
+    return merge.read_by_id(spark, path, schemas.PAYLOAD_DELIVERIES).drop(merge.ID_RANGE)
 
 
 def stream_late_rows_dropped(

@@ -3,9 +3,9 @@
 Two merges keep stored data current from new batches:
 
 * :func:`append_new_ids` inserts the records of a batch whose ids the target
-  lacks.  Ids are assigned in arrival order, so a batch only overlaps the
-  target's newest ids: the target is read only within the batch's id range,
-  which the Parquet reader prunes by row-group statistics.
+  lacks.  The target has a folder for each range of ids, and only the ranges that
+  the batch touches are read: the newest one for most records, and one more for an
+  old record that comes again.
 * :func:`merge_daily_counts` adds a batch's per-key daily counts into a
   counts table partitioned by day.  Each day partition records the batches
   merged into it, so merging a batch twice -- or re-running a merge that died
@@ -39,21 +39,33 @@ STORED_COUNTS = T.StructType(
 )
 
 
-def append_new_ids(spark: SparkSession, target_path: str, batch: DataFrame, key: str = "id") -> None:
+#: Ids that share a folder of a table that :func:`append_new_ids` keeps.
+IDS_PER_RANGE = 10_000_000
+ID_RANGE = "id_range"
+
+
+def read_by_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A table kept by :func:`append_new_ids` with its ranges, or None before its first record."""
+    return read_if_present(spark, path, T.StructType([*schema.fields, T.StructField(ID_RANGE, T.LongType())]))
+
+
+def append_new_ids(
+    spark: SparkSession, target_path: str, batch: DataFrame, key: str = "id", per_range: int = IDS_PER_RANGE
+) -> None:
     """Append the batch's records whose ``key`` the target does not hold yet.
 
     A key repeated in the batch is inserted once; a key already stored is left
-    unchanged.  Appending the same batch again inserts nothing.
+    unchanged.  Appending the same batch again inserts nothing.  The target is new or
+    one that this function wrote, always with the same ``per_range``.
     """
-    fresh = batch.dropDuplicates([key])
-    target = read_if_present(spark, target_path, batch.schema)
+    fresh = batch.dropDuplicates([key]).withColumn(ID_RANGE, F.floor(F.col(key) / per_range))
+    target = read_by_id(spark, target_path, batch.schema)
     if target is not None:
-        lo, hi = batch.agg(F.min(key), F.max(key)).first()
-        if lo is None:
-            return
-        stored = target.select(key).where(F.col(key).between(lo, hi))
-        fresh = fresh.join(stored, key, "left_anti")
-    fresh.write.mode("append").parquet(target_path)
+        # literal ranges are known before the scan, so other folders are not even listed for it
+        ranges = batch.select(F.floor(F.col(key) / per_range).alias(ID_RANGE)).distinct()
+        touched = [row[0] for row in ranges.collect()]
+        fresh = fresh.join(target.where(F.col(ID_RANGE).isin(touched)).select(key), key, "left_anti")
+    fresh.write.mode("append").partitionBy(ID_RANGE).parquet(target_path)
 
 
 def replace_days(rows: DataFrame, path: str) -> None:

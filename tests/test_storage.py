@@ -65,11 +65,11 @@ def test_snapshot_rerun_replaces_its_date(spark, scratch):
 def test_append_new_ids_is_idempotent(spark, scratch):
     target = os.path.join(scratch, "target")
     deliveries = src.deliveries(spark, ODD)
-    deliveries.where("id % 3 = 0").dropDuplicates(["id"]).write.parquet(target)
+    merge.append_new_ids(spark, target, deliveries.where("id % 3 = 0"))
     merge.append_new_ids(spark, target, deliveries)
-    once = spark_rows(spark.read.parquet(target))
+    once = spark_rows(merge.read_by_id(spark, target, deliveries.schema).drop("id_range"))
     merge.append_new_ids(spark, target, deliveries)
-    assert spark_rows(spark.read.parquet(target)) == once
+    assert spark_rows(merge.read_by_id(spark, target, deliveries.schema).drop("id_range")) == once
     assert once == spark_rows(deliveries.distinct())
 
 
@@ -77,7 +77,20 @@ def test_append_into_a_new_table(spark, scratch):
     target = os.path.join(scratch, "fresh")
     deliveries = src.deliveries(spark, ODD)
     merge.append_new_ids(spark, target, deliveries)
-    assert spark_rows(spark.read.parquet(target)) == spark_rows(deliveries.distinct())
+    assert spark_rows(merge.read_by_id(spark, target, deliveries.schema).drop("id_range")) == spark_rows(deliveries.distinct())
+
+
+def test_a_batch_reads_only_the_ranges_it_touches(spark, scratch):
+    """A range that the batch does not touch may even be unreadable, as its made-up content is here."""
+    target = os.path.join(scratch, "ranges")
+    merge.append_new_ids(spark, target, spark.range(40), per_range=10)
+    for name in os.listdir(os.path.join(target, "id_range=1")):
+        with open(os.path.join(target, "id_range=1", name), "w") as file:
+            file.write("no parquet")
+    # one old id, some stored ones and some new ones
+    merge.append_new_ids(spark, target, spark.range(35, 45).union(spark.range(3, 4)), per_range=10)
+    stored = merge.read_by_id(spark, target, spark.range(0).schema)
+    assert sorted(row.id for row in stored.where("id_range <> 1").collect()) == [*range(10), *range(20, 45)]
 
 
 def test_merged_counts_equal_a_recount_and_skip_repeats(spark, scratch):
