@@ -57,16 +57,35 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(parts, F.transform(folders, lambda x: F.concat(F.lit("path="), x))))
 
 
+def _merged(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples' ``items`` with tokens that always occur together made one, and these tokens.
+
+    The second table has ``leader``, the token that stands for the others, and the array
+    ``tokens`` of them all.  FP-growth lists every subset of a frequent set, so a site
+    with deep paths would take time exponential in their depth.  Tokens that too few
+    examples have for any rule are left out.
+    """
+    found = tokens(*host_and_path(F.col("url")))
+    rows = stored(examples.select(F.monotonically_increasing_id().alias("row"), "bad", found.alias("tokens")), "url-examples")
+    each = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    place = F.xxhash64("row")
+    where = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(place).alias("x"), F.sum(place.cast("decimal(38,0)")).alias("s"))
+    groups = where.where(F.col("n") >= LEAST_PAGES).groupBy("n", "x", "s").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    groups = stored(groups.select(F.col("tokens")[0].alias("leader"), "tokens"), "url-tokens")
+    led = each.join(groups.select("leader"), F.col("token") == F.col("leader"))
+    marked = F.when(F.first("bad"), F.array_append(F.collect_list("token"), F.lit(BAD))).otherwise(F.collect_list("token"))
+    return stored(led.groupBy("row").agg(marked.alias("items")).select("items"), "url-items"), groups
+
+
 def mined_rules(examples: DataFrame) -> DataFrame:
     """``combination`` and ``confidence`` of the token combinations that mean a bad page.
 
-    ``examples`` has ``url`` and the boolean ``bad``.  Combinations are pruned by support
-    and confidence, and those that contain a shorter one with no less confidence
-    are left to it.
+    ``examples`` has ``url`` and the boolean ``bad``.  A combination is an array of token
+    sets, and a page has it with one token of each; the tokens of a set occurred only
+    together.  Combinations are pruned by support and confidence, and those that contain
+    a shorter one with no less confidence are left to it.
     """
-    found = tokens(*host_and_path(F.col("url")))
-    marked = F.when(F.col("bad"), F.array_append(found, F.lit(BAD))).otherwise(found)
-    items = stored(examples.select(marked.alias("items")), "url-examples")
+    items, groups = _merged(examples)
     # the product with the count is rounded up, so half a page less still asks for all of them
     support = min(1.0, (LEAST_PAGES - 0.5) / max(items.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=CONFIDENCE).fit(items)
@@ -76,7 +95,11 @@ def mined_rules(examples: DataFrame) -> DataFrame:
     longer = rules.select("combination", "confidence", F.explode("combination").alias("token"))
     contained = (F.size("part") < F.size("combination")) & (F.size(F.array_except("part", "combination")) == 0)
     covered = longer.join(shorter, "token").where(contained & (F.col("sure") >= F.col("confidence")))
-    return rules.join(covered.select("combination").distinct(), "combination", "left_anti")
+    shortest = rules.join(covered.select("combination").distinct(), "combination", "left_anti")
+    sets = shortest.withColumn("leader", F.explode("combination")).join(groups, "leader")
+    return sets.groupBy("combination", "confidence").agg(F.collect_list("tokens").alias("sets")).select(
+        F.col("sets").alias("combination"), "confidence"
+    )
 
 
 def judge_urls(pages: DataFrame, examples: DataFrame, listed: list[tuple[str, str, str]] = LISTED) -> DataFrame:
@@ -100,11 +123,12 @@ def judge_urls(pages: DataFrame, examples: DataFrame, listed: list[tuple[str, st
         judged = decided.unionByName(open_pages.withColumn("mined", F.lit(False)))
     else:
         # inverted index: each token lists the combinations that it is part of
-        index = rules.select("combination", F.explode("combination").alias("token"))
+        index = rules.select("combination", F.posexplode("combination").alias("place", "tokens"))
+        index = index.select("combination", "place", F.explode("tokens").alias("token"))
         index = F.broadcast(index) if index.count() <= BROADCAST_ROWS else index
         entries = open_pages.withColumn("token", F.explode_outer("tokens")).join(index, "token", "left")
         same = [name for name in parts.columns if name not in ("listed", "tokens")]
-        met = entries.groupBy(*same, "combination").agg(F.count(F.lit(1)).alias("n"))
+        met = entries.groupBy(*same, "combination").agg(F.size(F.collect_set("place")).alias("n"))
         whole = F.coalesce(F.col("n") == F.size("combination"), F.lit(False))
         found = met.groupBy(*same).agg(F.bool_or(whole).alias("mined"))
         judged = decided.select(*same, "listed", "mined").unionByName(found, allowMissingColumns=True)

@@ -136,3 +136,18 @@ def test_quality_of_held_out_documents(two_kinds):
     assert scored.where((F.col("score") >= 0.5) != (F.col("good") == 1)).count() <= 4
     empty = two_kinds.where("false")
     assert quality.quality_scores(two_kinds.limit(1), empty, empty, ["doc_id"]).first()["score"] == 0.5
+
+
+def test_a_deep_bad_site_is_mined_in_time(spark):
+    """Twenty bad pages share forty folders; the sites are made up for the test."""
+    deep = "/".join(f"folder{k}" for k in range(40))
+    examples = [(f"http://bad.example.org/{deep}/page{k}.html", True) for k in range(20)]
+    examples += [(f"http://good.example.org/news/page{k}.html", False) for k in range(60)]
+    rules = url_rules.mined_rules(spark.createDataFrame(examples, "url string, bad boolean")).collect()
+    assert len(rules) == 1 and len(rules[0].combination) == 1
+    pages = [(1, f"http://new.example.org/{deep}/"), (2, "http://new.example.org/folder7/x"), (3, "http://new.example.org/news/x")]
+    judged = url_rules.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(examples, "url string, bad boolean"),
+        [("none.example", "/", "allow")],
+    )
+    assert {row.page_id: row.verdict for row in judged.collect()} == {1: "block", 2: "block", 3: "allow"}
