@@ -1,17 +1,19 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage is written as Parquet before the next one reads it, so a failed run can
-go on from the last finished stage.
+Each stage is written as Parquet before the next one reads it.  A run that is given a
+folder notes there what it has finished, and a later run with that folder goes on from
+the last finished stage.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from blockboard.llm import bpe, mixing, near_duplicates, repeats, rules
-from blockboard.llm.tables import stored
+from blockboard.session import run_folder
+from blockboard.sinks.tables import read_if_present
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -42,6 +44,8 @@ def tokenization(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
     return bpe.encoded(docs, path, ["doc_id", "lang", "source"])
 
 
+NOTE = T.StructType([T.StructField("path", T.StringType())])
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near-duplicate removal", near_duplicate_removal),
@@ -51,9 +55,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source: str) -> DataFrame:
-    """Apply all stages to the documents table in ``source``."""
+def run(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table in ``source``.
+
+    ``folder`` keeps a note of where each finished stage is; without it, all stages run.
+    """
     docs = spark.read.parquet(f"{source}/documents.parquet")
+    notes = folder or run_folder(spark, "corpus-notes")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source), f"corpus-{name.replace(' ', '-')}")
+        name = name.replace(" ", "-")
+        note = read_if_present(spark, f"{notes}/{name}", NOTE)
+        path = note.first() if note is not None else None
+        if path is None:
+            path = (run_folder(spark, f"corpus-{name}"),)
+            stage(spark, docs, source).write.parquet(path[0])
+            spark.createDataFrame([path], NOTE).write.mode("append").parquet(f"{notes}/{name}")
+        docs = spark.read.parquet(path[0])
     return docs
