@@ -19,6 +19,7 @@ from blockboard.plans import (
     approximate,
     breakdowns,
     monitoring,
+    payments,
     registry,
     repairs,
     reports,
@@ -27,7 +28,7 @@ from blockboard.plans import (
     trends,
 )
 
-MODULES = (reports, repairs, breakdowns, registry, monitoring, trends, approximate, storage, streams)
+MODULES = (reports, repairs, breakdowns, registry, monitoring, trends, approximate, payments, storage, streams)
 
 
 def jobs() -> dict:
