@@ -18,6 +18,7 @@ import sys
 from blockboard.plans import (
     approximate,
     breakdowns,
+    chain,
     monitoring,
     payments,
     registry,
@@ -28,7 +29,7 @@ from blockboard.plans import (
     trends,
 )
 
-MODULES = (reports, repairs, breakdowns, registry, monitoring, trends, approximate, payments, storage, streams)
+MODULES = (reports, repairs, breakdowns, registry, chain, monitoring, trends, approximate, payments, storage, streams)
 
 
 def jobs() -> dict:

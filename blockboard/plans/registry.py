@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockboard.functions import time as t
@@ -170,3 +170,53 @@ def builder_registry_coverage(
             for name in ("total", "registered", "unregistered", "null_key")
         ],
     )
+
+
+def registry_rules_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Builders that delivered although blacklisted, or blocks worth more than their collateral.
+
+    ``(builder_pubkey, is_blacklisted, collateral_wei, blocks, uncovered,
+    largest_shortfall_wei)``.  A key stored more than once is blacklisted if any of its
+    rows is, and has the greatest collateral of them; none stored covers nothing.
+    Repeated deliveries of an id count once.
+    """
+    rules = src.registry(spark, source).groupBy(KEY).agg(
+        F.max("is_blacklisted").alias("is_blacklisted"), F.max("collateral_wei").alias("collateral_wei")
+    )
+    rows = src.deliveries(spark, source).where(F.col(KEY).isNotNull()).select("id", KEY, "value").dropDuplicates(["id"])
+    shortfall = F.col("value") - F.coalesce("collateral_wei", F.lit(0).cast("decimal(38,0)"))
+    audited = rows.join(rules, KEY).withColumn("shortfall", shortfall).groupBy(KEY, "is_blacklisted", "collateral_wei").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.count_if(F.col("shortfall") > 0).alias("uncovered"),
+        F.greatest(F.max("shortfall"), F.lit(0)).cast("decimal(38,0)").alias("largest_shortfall_wei"),
+    )
+    return audited.where(F.col("is_blacklisted") | (F.col("uncovered") > 0))
+
+
+def _largest_org() -> Column:
+    """``(less, name)`` of the ``org`` with most ``n``, ties to the first name; NULL is none."""
+    named = F.struct((-F.col("n")).alias("less"), F.col("org").alias("name"))
+    return F.min(F.when(F.col("org").isNotNull(), named))
+
+
+def unregistered_org_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """An organisation for each unregistered key, by the graffiti it shares with registered ones.
+
+    ``(builder_pubkey, blocks, org, matching)``.  Each text in ``extra_data`` belongs to
+    the organisation whose registered keys deliver most blocks with it.  A key is
+    suggested the organisation that owns the texts of most of its blocks; ``matching``
+    counts these.  Repeated deliveries of an id count once.  Blocks are counted by key and
+    text before any join, so a common text costs one row per key.
+    """
+    rows = src.deliveries(spark, source).where(F.col(KEY).isNotNull()).select("id", KEY, "extra_data").dropDuplicates(["id"])
+    mark = F.nullif(F.col("extra_data"), F.lit("")).alias("mark")
+    uses = rows.groupBy(KEY, mark).agg(F.count(F.lit(1)).alias("n"))
+    known = labels.resolve_labels(registry_latest_by_key(spark, source), src.aliases(spark, source)).select(KEY, "org")
+    by_org = uses.where("mark is not null").join(known, KEY).groupBy("mark", "org").agg(F.sum("n").alias("n"))
+    owners = by_org.groupBy("mark").agg(_largest_org().alias("owner")).select("mark", F.col("owner.name").alias("org"))
+    unknown = uses.join(known, KEY, "left_anti").join(owners, "mark", "left")
+    per_org = unknown.groupBy(KEY, "org").agg(F.sum("n").alias("n"))
+    best = per_org.groupBy(KEY).agg(F.sum("n").alias("blocks"), _largest_org().alias("best"))
+    return best.select(
+        KEY, "blocks", F.col("best.name").alias("org"), F.coalesce(-F.col("best.less"), F.lit(0).cast("bigint")).alias("matching")
+    )
