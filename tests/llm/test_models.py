@@ -50,6 +50,15 @@ def test_chat_round_trip_and_mask(spark):
     assert chat.digested(chat.format_conversations(rows.where("false"))).isEmpty()
 
 
+def test_every_language_is_learned_when_space_is_short(spark, monkeypatch):
+    monkeypatch.setattr(language, "ALL_DICTIONARIES", 300)
+    rows = [(k, f"{'abc'[k % 3] * 30} {k}", f"l{k % 3}") for k in range(12)] + [(99, "é" * 5000, "l9"), (100, None, "l8"), (101, "x", None)]
+    learned = language.learned_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(learned) == ["l0", "l1", "l2", "l9"]
+    assert all(0 < len(text) <= 75 for text in learned.values())
+    assert language.learned_dictionaries(spark.createDataFrame([], "doc_id long, text string, lang string")) == {}
+
+
 def test_template_that_rewrites_history_is_found():
     last_only = lambda turns: " ".join(text if k == len(turns) - 1 else "..." for k, (_, text) in enumerate(turns))
     _, spans, stable = chat.locate([("user", "one"), ("user", "two")], last_only)
@@ -73,6 +82,34 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_k(vectors.where("false"), vectors.where("false")).isEmpty()
 
 
+def test_search_stops_before_most_annuli():
+    """Queries in tight clusters reach few annuli, each in exactly one step."""
+    draw = np.random.default_rng(4)
+    pivots = draw.normal(size=(20, 8)) * 100
+    queries = pivots[draw.integers(0, 20, 50)] + draw.normal(size=(50, 8))
+    near = np.tile([0.0, 2.0, 4.0], 20)
+    away = np.linalg.norm(queries[:, None] - pivots, axis=2).repeat(3, axis=1)
+    reach = np.full(50, 5.0)
+    steps = [vector_search.expanded(away, near, near + 2, reach, *step) for step in ((0, 1), (1, 8), (8, None))]
+    assert (sum(step.astype(int) for step in steps) == ((away - 5 <= near + 2) & (away + 5 >= near))).all()
+    assert (steps[0].sum(1) == 1).all() and np.mean(sum(steps)) < 0.2
+
+
+def test_clustered_vectors_equal_brute_force(spark):
+    draw = np.random.default_rng(6)
+    points = (draw.integers(-300, 300, (40, 6))[draw.integers(0, 40, 1500)] + draw.integers(-3, 4, (1500, 6))) / 256
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = [(k, rows[k][1] + [9.0]) for k in range(0, 1500, 50)]  # a component more than the table has
+    asked = spark.createDataFrame(asked, "vec_id long, embedding array<double>")
+    scores = (256 * points).astype(int) @ (256 * points).astype(int).T
+    expected = []
+    for k in range(0, 1500, 50):
+        best = sorted((-int(s), i) for i, s in enumerate(scores[k]) if i != k)[:3]
+        expected += [(k, place + 1, i, -s) for place, (s, i) in enumerate(best)]
+    assert sorted(tuple(row) for row in vector_search.top_k(vectors, asked, 3).collect()) == expected
+
+
 def test_listed_and_mined_url_rules(spark):
     urls = ["http://A.Example.com/en/x?q", "https://www.example.com/en/", "http://b.net/fr/1", "http://b.net/de/1", "http://c.com", None, "b.net/fr/", "ftp://x.org/spam/9"]
     pages = spark.createDataFrame(list(enumerate(urls)) + [(0, urls[0])], "page_id long, url string")
