@@ -14,10 +14,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Languages with most documents that are learned at most.
-LANGUAGES = 500
+from blockboard.llm.tables import BROADCAST_ROWS
+
 #: Sample documents of a language, the characters taken of each, and the bytes used of them.
 SAMPLES, LONGEST, DICTIONARY = 60, 20_000, 100_000
+#: Bytes of all dictionaries.  With over 500 languages each gets an equal share of them.
+ALL_DICTIONARIES = 50_000_000
 #: Characters that each document adds to the dictionary before the first adds more.
 TURN = 2_000
 #: Bytes compressed at once.
@@ -31,19 +33,20 @@ MARGIN = 0.02
 def learned_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw dictionary text by language, from ``labelled`` with doc_id, text and lang."""
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    langs = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    langs = usable.select("lang").distinct().count()
+    share = max(1, min(DICTIONARY, ALL_DICTIONARIES // max(langs, 1)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("lang", "doc_id").join(F.broadcast(langs.select("lang")), "lang")
-    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLES)
-    start = F.substring("text", 1, LONGEST).alias("text")
-    sample = usable.select("lang", "doc_id", start).join(F.broadcast(ids), ["lang", "doc_id"])
+    ids = usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLES)
+    if langs * SAMPLES <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    starts = F.explode(F.sequence(F.lit(1), F.least(F.length("text"), F.lit(LONGEST)), F.lit(TURN))).alias("start")
+    pieces = usable.join(ids, ["lang", "doc_id"]).select("lang", "place", "text", starts)
+    pieces = pieces.select("lang", "place", "start", F.substring("text", F.col("start"), F.lit(TURN)).alias("piece"))
+    before = Window.partitionBy("lang").orderBy("start", "place", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    used = F.coalesce(F.sum(F.octet_length("piece") + 1).over(before), F.lit(0))
     texts: dict[str, bytes] = {}
-    rows = sorted(sample.collect(), key=lambda row: (row["lang"], row["place"], row["text"]))
-    for start in range(0, LONGEST, TURN):
-        for row in rows:
-            piece, before = row["text"][start : start + TURN], texts.get(row["lang"], b"")
-            if piece and len(before) < DICTIONARY:
-                texts[row["lang"]] = (before + piece.encode() + b"\n")[:DICTIONARY]
+    for row in pieces.withColumn("used", used).where(F.col("used") < share).orderBy("lang", "used").collect():
+        texts[row["lang"]] = (texts.get(row["lang"], b"") + row["piece"].encode() + b"\n")[:share]
     return texts
 
 
