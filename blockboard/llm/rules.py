@@ -7,7 +7,10 @@ sketches of the groups' text measures.  Everything is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, functions as F
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from blockboard.llm.tables import attach, packed, stored
 
@@ -23,15 +26,19 @@ MOST_REPEATED = 50
 #: the lower quartile to the median.  Junk lies above sound text, so neither
 #: quantile moves far while less than half of a group is junk.
 REACH = 8.0
+#: A limit is at least this part of the median above it, however alike a group is.
+MARGIN = 0.5
 #: A limit is at most this many times that of the next wider group: the language for
 #: a source, all rows for a language, and the floor for all rows.  This holds where
 #: most of a group is junk, and leaves room for sources that are unlike others.
 ROOM = 3.0
-#: Parts per 1,000 up to which a measure never fails, however alike a group is.
+#: Values up to which a measure never fails, and which bound the limits of all rows.
+#: Word length has no such value, and languages don't bound one another's.
 FLOORS = {"symbols": 40.0, "dup_lines": 300.0, "repeats": 300.0}
-#: Groups with fewer rows take the merged sketches of their language, and
-#: languages with fewer rows those of all rows.
-LEAST_ROWS = 200
+MEASURES = [*FLOORS, "word_length"]
+#: The wider group's limit counts like this many rows of the group itself, so the
+#: limits of a small group move away from it gradually as the group grows.
+WIDER_ROWS = 50
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -83,7 +90,7 @@ def measured(docs: DataFrame, keep: list[Column]) -> DataFrame:
 
 
 def _rates() -> dict[str, Column]:
-    """The measures that thresholds apply to, in parts per 1,000."""
+    """The measures that thresholds apply to: parts per 1,000, and 1,000 times the mean word length."""
     def per(part: str, whole: str) -> Column:
         return 1000.0 * F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
@@ -91,6 +98,7 @@ def _rates() -> dict[str, Column]:
         "symbols": per("n_symbols", "word_chars"),
         "dup_lines": per("n_dup_lines", "n_lines"),
         "repeats": per("n_repeat_words", "n_words"),
+        "word_length": per("word_chars", "n_words"),
     }
 
 
@@ -105,27 +113,27 @@ def thresholds(counts: DataFrame) -> DataFrame:
         counts.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches),
         "rule-sketches",
     )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in FLOORS]]
-
-    def limits(wider: Column) -> Column:
-        def limit(measure: str) -> Column:
-            lower = F.kll_sketch_get_quantile_double(measure, F.lit(0.25))
-            middle = F.kll_sketch_get_quantile_double(measure, F.lit(0.5))
-            own = F.greatest(F.lit(FLOORS[measure]), middle + REACH * (middle - lower))
-            return F.least(own, ROOM * wider[measure]).alias(measure)
-
-        return F.struct(*[limit(measure) for measure in FLOORS])
-
-    def fixed(values: dict[str, float] | Row) -> Column:
-        return F.struct(*[F.lit(values[measure]).alias(measure) for measure in FLOORS])
-
-    whole = groups.agg(*merged).where("n > 0").select(limits(fixed(FLOORS)).alias("limits")).first()
-    overall = fixed(FLOORS if whole is None else whole["limits"])
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
+
+    def own(measure: str) -> Column:
+        lower = F.kll_sketch_get_quantile_double(measure, F.lit(0.25))
+        middle = F.kll_sketch_get_quantile_double(measure, F.lit(0.5))
+        above = F.greatest(REACH * (middle - lower), MARGIN * middle)
+        return F.greatest(F.lit(FLOORS.get(measure, 0.0)), middle + above)
+
+    def blended(measure: str, wider: Column) -> Column:
+        bound = F.least(own(measure), ROOM * wider)
+        return ((F.col("n") * bound + WIDER_ROWS * wider) / (F.col("n") + WIDER_ROWS)).alias(measure)
+
+    bounded = [F.least(own(measure), F.lit(ROOM * floor)).alias(measure) for measure, floor in FLOORS.items()]
+    whole = groups.agg(*merged).where("n > 0").select(*bounded).first()
+    overall = FLOORS if whole is None else whole.asDict()
+    of_lang = [blended(measure, F.lit(overall[measure])) for measure in FLOORS]
     langs = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged)
-    chosen = F.when(F.col("n") >= LEAST_ROWS, limits(overall)).otherwise(overall)
-    langs = langs.select("of_lang", chosen.alias("lang_limits"))
-    own = F.when(F.col("n") >= LEAST_ROWS, limits(F.col("lang_limits"))).otherwise(F.col("lang_limits"))
-    return groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", own.alias("limits"))
+    langs = langs.select("of_lang", F.struct(*of_lang, own("word_length").alias("word_length")).alias("lang_limits"))
+    within = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
+    limits = F.struct(*[blended(measure, F.col("lang_limits")[measure]) for measure in MEASURES])
+    return within.select("lang", "source", limits.alias("limits"))
 
 
 def judged(docs: DataFrame, keep: list[Column]) -> DataFrame:
@@ -145,7 +153,7 @@ def judged(docs: DataFrame, keep: list[Column]) -> DataFrame:
     )
     limited = attach(counts, stored(thresholds(counts), "rule-thresholds"), ["lang", "source"], "limits")
     within = [rate <= F.col(f"limits.{name}") for name, rate in _rates().items()]
-    kept = ~F.col("base_failed") & within[0] & within[1] & within[2]
+    kept = reduce(and_, within, ~F.col("base_failed"))
     return limited.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("limits", "lang", "source", "n_lines")
 
 

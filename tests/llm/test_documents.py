@@ -154,6 +154,16 @@ def test_rules_keep_a_sound_source_with_many_symbols(spark):
     assert rules.keep_sound(table(spark, rows)).count() == len(rows)
 
 
+def test_word_length_follows_the_language(spark):
+    """Texts made up for the test: long words are usual in one language and junk in the other."""
+    rows = [(k, " ".join(words(k, 80)), "en", "s0") for k in range(300)]
+    rows += [(k, " ".join(word * 3 for word in words(k, 80)), "xx", "s0") for k in range(300, 600)]
+    rows += [(k, " ".join(word * 3 for word in words(k, 80)), "en", "s0") for k in range(600, 620)]
+    rows += [(k, " ".join(word * 9 for word in words(k, 80)), "yy", "s0") for k in range(620, 625)]
+    kept = rules.keep_sound(table(spark, rows))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(600), *range(620, 625)]
+
+
 def test_mixing_reaches_weights_and_repeats_runs(spark):
     rows = [(k, "word " * 20, "en", "big" if k % 10 else "small") for k in range(4000)] + [(None, None, None, None)]
     docs = table(spark, rows)
