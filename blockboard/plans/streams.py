@@ -1,7 +1,7 @@
 """Streaming jobs: daily counts, reports and digests as days close, and ingest.
 
 Each job reads the delivery table as a stream (``folder`` with ``glob``,
-defaulting to the source folder's delivery file), runs over everything
+defaulting to the source folder's delivery table), runs over everything
 available now, and stops; started again with the same ``output`` it resumes
 from its checkpoint in ``output/_checkpoint``.  Each returns its sink table
 read back.
@@ -29,12 +29,9 @@ Delay = timedelta | str
 
 
 def _stream(spark, source, folder, glob, max_files_per_trigger):
-    return daily.delivery_stream(
-        spark,
-        folder or source,
-        glob if folder else f"{src.DELIVERIES}.parquet",
-        max_files_per_trigger,
-    )
+    if folder:
+        return daily.delivery_stream(spark, folder, glob, max_files_per_trigger)
+    return daily.table_stream(spark, source, src.DELIVERIES, max_files_per_trigger)
 
 
 def stream_daily_builder_counts(
@@ -220,7 +217,7 @@ def stream_deliveries_ingest(
             batch.unpersist()
 
     daily.run_available(stream, f"{out}/_checkpoint", batch=on_batch)
-    return merge.read_by_id(spark, path, schemas.PAYLOAD_DELIVERIES).drop(merge.ID_RANGE)
+    return sink.read_partitioned(spark, path, schemas.PAYLOAD_DELIVERIES)
 
 
 def stream_late_rows_dropped(
@@ -305,10 +302,7 @@ def stream_payment_match(
     deliveries = _stream(spark, source, None, None, max_files_per_trigger).select(
         "id", "block_hash", "inserted_at", "value", t.ntz_to_instant(F.col("inserted_at")).alias("_delivered")
     )
-    reader = spark.readStream.schema(schemas.BLOCK_PROFITABILITY).option("pathGlobFilter", f"{src.PROFITABILITY}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    measured = reader.parquet(source).select(
+    measured = daily.table_stream(spark, source, src.PROFITABILITY, max_files_per_trigger).select(
         F.col("block_hash").alias("_hash"), "measured_at", "proposer_payment_wei", t.ntz_to_instant(F.col("measured_at")).alias("_measured")
     )
     near = F.col("_measured").between(F.col("_delivered"), F.col("_delivered") + F.lit(t.parse_duration(within)))

@@ -35,16 +35,27 @@ KEY = "builder_pubkey"
 DEFAULT_DELAY = "10 minutes"
 
 
+def table_stream(
+    spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Table ``name`` of a source folder as a stream, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(schemas.SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # a stream can't start from the path of a single file, but from a pattern that fits it alone
+    path = src.table_path(source, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def delivery_stream(
     spark: SparkSession,
     folder: str,
-    glob: str | None = f"{src.DELIVERIES}.parquet",
+    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Deliveries arriving as Parquet files in ``folder``, with the declared schema.
 
-    ``glob`` picks the files of the folder to read (by default the delivery
-    table file of a source folder).
+    ``glob`` picks the files of the folder to read, by default all.
     """
     reader = spark.readStream.schema(schemas.PAYLOAD_DELIVERIES)
     if glob:

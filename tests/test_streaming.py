@@ -94,6 +94,27 @@ def test_intraday_counts_upsert_across_restarts(spark, scratch, landing):
     assert spark_rows(final) == spark_rows(c.daily_counts(table))
 
 
+@pytest.fixture
+def parts(spark, scratch):
+    """A source folder whose delivery table is a folder of two part files, and that table."""
+    for day in (1, 3):
+        rows = deliveries(spark, [("0x" + "a" * 96, datetime(2024, 1, day, 12))] * 2).withColumn("id", F.col("id") + day * 10)
+        rows.coalesce(1).write.mode("append").parquet(src.table_path(scratch, src.DELIVERIES))
+    return scratch, src.deliveries(spark, scratch)
+
+
+def test_ingest_reads_a_table_of_part_files(spark, parts):
+    folder, table = parts
+    ingested = streams.stream_deliveries_ingest(spark, folder)
+    assert ingested.count() == 4 and spark_rows(ingested) == spark_rows(table)
+
+
+def test_ingest_before_the_first_file(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.mkdir(landing)
+    assert streams.stream_deliveries_ingest(spark, SF, folder=landing).isEmpty()
+
+
 def test_late_rows_are_dropped_and_reported(spark, scratch):
     folder = os.path.join(scratch, "late")
     a = "0x" + "a" * 96
