@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from blockboard.functions import time as t
 from blockboard.operators import counts as c
-from blockboard.sinks.tables import read_if_present, replace_partitions
+from blockboard.sinks.tables import read_if_present, read_partitioned, replace_partitions
 
 KEY = "builder_pubkey"
 
@@ -177,5 +177,5 @@ def upsert_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted counts: ``(as_of, builder_pubkey, n)``."""
-    return spark.read.schema(CURRENT_COUNTS).parquet(path).select("as_of", KEY, "n")
+    """The upserted counts: ``(as_of, builder_pubkey, n)``; none before the first upsert."""
+    return read_partitioned(spark, path, CURRENT_COUNTS).select("as_of", KEY, "n")

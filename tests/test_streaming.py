@@ -115,6 +115,18 @@ def test_ingest_before_the_first_file(spark, scratch):
     assert streams.stream_deliveries_ingest(spark, SF, folder=landing).isEmpty()
 
 
+def test_intraday_counts_of_a_table_of_part_files(spark, parts):
+    folder, table = parts
+    counts = streams.stream_intraday_builder_counts(spark, folder)
+    assert counts.count() == 2 and spark_rows(counts) == spark_rows(c.daily_counts(table))
+
+
+def test_intraday_counts_before_the_first_file(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.mkdir(landing)
+    assert streams.stream_intraday_builder_counts(spark, SF, folder=landing).isEmpty()
+
+
 def test_late_rows_are_dropped_and_reported(spark, scratch):
     folder = os.path.join(scratch, "late")
     a = "0x" + "a" * 96
