@@ -16,6 +16,9 @@ needs one link for each of them, not one for each pair.
 
 Before that, fingerprints without any other one close by are left out: at distance 3
 one of the halves differs in a bit at most, and halves meet in the middle likewise.
+
+Variants outnumber the fingerprints many times, which Spark's estimates leave out.  So
+joins on them are merge joins by name; a broadcast would take the driver's memory.
 """
 
 from __future__ import annotations
@@ -91,7 +94,7 @@ def _close(prints: DataFrame) -> DataFrame:
     moved = _changed(halves.where(_odd(F.col("half"))), "half", _SINGLE[:HALF], "half")
     variants = halves.unionByName(moved)
     shared = variants.groupBy("side", "half").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b")
-    return variants.join(shared.select("side", "half"), ["side", "half"], "left_semi").select("print").distinct()
+    return variants.join(shared.select("side", "half").hint("merge"), ["side", "half"], "left_semi").select("print").distinct()
 
 
 def links(prints: DataFrame, scratch: Scratch) -> DataFrame:
@@ -104,7 +107,7 @@ def links(prints: DataFrame, scratch: Scratch) -> DataFrame:
     near = close.withColumn("variant", F.col("print")).unionByName(_changed(close, "print", _SINGLE, "variant"))
     far = _changed(close.where(~_odd(F.col("print"))), "print", _DOUBLE, "variant")
     centres = near.groupBy("variant").agg(F.min("print").alias("centre"))
-    met = near.unionByName(far).join(centres, "variant").where("print <> centre")
+    met = near.unionByName(far).join(centres.hint("merge"), "variant").where("print <> centre")
     return met.select(F.col("print").alias("a"), F.col("centre").alias("b")).distinct()
 
 

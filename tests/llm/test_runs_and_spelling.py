@@ -107,6 +107,16 @@ def test_links_reach_exactly_three_bits(spark, away):
     assert found == ({frozenset((a[0], b[0])) for a, b in zip(signed[::2], signed[1::2])} if away <= 3 else set())
 
 
+def test_variants_are_not_broadcast(spark, capsys):
+    from blockboard.llm.tables import Scratch
+
+    prints = spark.createDataFrame([(1,), (3,)], "print long")
+    for rows in (simhash._close(prints), simhash.links(prints, Scratch())):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
