@@ -206,7 +206,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         if found is not None:
             least = F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("least")
             asking = questions.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(least), "vec_id", "left")
-        pairs = index.join(asking.mapInPandas(asked(first, last), blocks), ["pivot", "ring"]).drop("pivot", "ring")
+        # a query is repeated for each annulus that it searches, so neither side is small enough to broadcast
+        blocked = asking.mapInPandas(asked(first, last), blocks).hint("merge")
+        pairs = index.join(blocked, ["pivot", "ring"]).drop("pivot", "ring")
         more = pairs.mapInPandas(searched, answers)
         found = (more if found is None else found.unionByName(more)).withColumn("rank", rank).where(F.col("rank") <= k)
         if last is not None:

@@ -82,6 +82,13 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_k(vectors.where("false"), vectors.where("false")).isEmpty()
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark, capsys):
+    vectors = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(20)], "vec_id long, embedding array<double>")
+    vector_search.top_k(vectors, vectors).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [pivot" in plan and "BroadcastHashJoin [pivot" not in plan
+
+
 def test_search_stops_before_most_annuli():
     """Queries in tight clusters reach few annuli, each in exactly one step."""
     draw = np.random.default_rng(4)
