@@ -64,7 +64,11 @@ def append_new_ids(
         # literal ranges are known before the scan, so other folders are not even listed for it
         ranges = batch.select(F.floor(F.col(key) / per_range).alias(ID_RANGE)).distinct()
         touched = [row[0] for row in ranges.collect()]
-        fresh = fresh.join(target.where(F.col(ID_RANGE).isin(touched)).select(key), key, "left_anti")
+        known = target.where(F.col(ID_RANGE).isin(touched)).select(key)
+        # ids are a small part of the rows, so a batch that comes again is not shuffled whole
+        if batch.select(key).join(known, key, "left_anti").isEmpty():
+            return
+        fresh = fresh.join(known, key, "left_anti")
     fresh.write.mode("append").partitionBy(ID_RANGE).parquet(target_path)
 
 

@@ -73,6 +73,14 @@ def test_append_new_ids_is_idempotent(spark, scratch):
     assert once == spark_rows(deliveries.distinct())
 
 
+def test_a_batch_that_comes_again_is_known_by_its_ids(spark, scratch):
+    target = os.path.join(scratch, "again")
+    merge.append_new_ids(spark, target, spark.range(10).withColumn("value", F.lit("stored")))
+    unread = F.raise_error(F.lit("more than the ids was read")).cast("string")
+    merge.append_new_ids(spark, target, spark.range(10).withColumn("value", unread))
+    assert spark.read.parquet(target).where("value = 'stored'").count() == 10
+
+
 def test_append_into_a_new_table(spark, scratch):
     target = os.path.join(scratch, "fresh")
     deliveries = src.deliveries(spark, ODD)
