@@ -98,13 +98,20 @@ def _sorted_groups(batches: Batches) -> Batches:
 
 
 def _hashed_windows(batches: Batches) -> Batches:
-    for batch in batches:
-        for row in batch.to_pylist():
-            text, count = row["content"], row["windows"]
+    for whole in batches:
+        for start in range(0, whole.num_rows, 500):
+            batch = whole.slice(start, 500)
+            counts = batch.column("windows").to_pylist()
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            hashes = [
+                xxh3_128_digest(text[k : k + SPAN])
+                for text, count in zip(batch.column("content").to_pylist(), counts)
+                for k in range(count)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(count, row["anchor"])), pa.array(np.full(count, row["unit"])), pa.array(np.arange(count)),
-                    pa.array([xxh3_128_digest(text[k : k + SPAN]) for k in range(count)], pa.binary()),
+                    batch.column("anchor").take(rows), batch.column("unit").take(rows),
+                    pa.array(np.concatenate([np.arange(count) for count in counts])), pa.array(hashes, pa.binary()),
                 ],
                 names=["anchor", "unit", "first", "window"],
             )
@@ -124,7 +131,9 @@ def _shared_parts(cut: DataFrame, texts: DataFrame) -> DataFrame:
         contents.mapInArrow(_contents, "anchor long, unit long, kinds long, windows long, content binary"), "repeat-contents"
     )
     runs = "anchor long, unit long, runs array<struct<first: long, last: long>>"
-    few = contents.where(F.col("kinds") <= GROUP).repartition("anchor").sortWithinPartitions("anchor")
+    # sorting takes over a second a MB, so parts merged to the size that suits reading would be too few
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = contents.where(F.col("kinds") <= GROUP).repartition(parts, "anchor").sortWithinPartitions("anchor")
     few = few.mapInArrow(_sorted_groups, runs)
 
     many = contents.where(F.col("kinds") > GROUP)

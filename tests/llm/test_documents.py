@@ -6,6 +6,7 @@ import hashlib
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,15 @@ def test_repeats_equal_brute_force(spark, corpus, group, monkeypatch):
     assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(expected)
 
 
+def test_windows_of_many_units_leave_in_one_batch():
+    names = ["anchor", "unit", "windows", "content"]
+    made = pa.RecordBatch.from_arrays([pa.array(x) for x in ([7, 7, 8], [1, 2, 3], [2, 1, 2], [b"a" * 201, b"a" * 200, b"b" * 201])], names=names)
+    (batch,) = repeats._hashed_windows(iter([made]))
+    windows = batch.column("window").to_pylist()
+    assert list(zip(*[batch.column(k).to_pylist() for k in range(3)])) == [(7, 1, 0), (7, 1, 1), (7, 2, 0), (8, 3, 0), (8, 3, 1)]
+    assert len(set(windows[:3])) == 1 and len(set(windows)) == 2
+
+
 def test_rule_measures(spark):
     """Counts worked out by hand or by plain loops."""
     many = " ".join(words(1, 60))
